@@ -1,24 +1,21 @@
 """Lenient number parsing for decoded JSON fields.
 
 Exchange payloads carry numbers either as JSON numbers or as numeric strings.
-Fields are first taken as text; these helpers turn text into typed values,
-giving null for absent, non-numeric or NaN input instead of failing."""
+Fields are first taken as text; these expressions turn text into typed
+values, giving null for absent, non-numeric or NaN input instead of failing."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+def text_to_double(text: str) -> str:
+    return f"nanvl(try_cast({text} AS DOUBLE), CAST(NULL AS DOUBLE))"
 
-def text_to_double(text: Column) -> Column:
-    d = text.try_cast("double")
-    return F.when(~F.isnan(d), d)
 
-
-def text_to_long(text: Column) -> Column:
+def text_to_long(text: str) -> str:
     """A long from integral text: ``17``, ``"17"`` and ``17.0`` give 17; ``1.5`` gives null."""
-    exact = text.try_cast("long")
-    d = text.try_cast("double")
-    integral = (~F.isnan(d)) & (d == F.floor(d)) & (F.abs(d) < F.lit(9.0e18))
-    via_decimal = F.when(integral, text.try_cast("decimal(38,10)").try_cast("long"))
-    return F.coalesce(exact, via_decimal)
+    d = f"try_cast({text} AS DOUBLE)"
+    integral = f"(NOT isnan({d}) AND {d} = floor({d}) AND abs({d}) < 9.0E18)"
+    return (
+        f"coalesce(try_cast({text} AS BIGINT), "
+        f"CASE WHEN {integral} THEN try_cast(try_cast({text} AS DECIMAL(38,10)) AS BIGINT) END)"
+    )

@@ -13,29 +13,28 @@ most one row per input partition across the network.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RECEIPT_ORDER = ("recv_unix", "recv_iso")
 
 
-def keys_present(keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+def keys_present(keys: Sequence[str]) -> str:
+    return " AND ".join(f"`{k}` IS NOT NULL" for k in keys)
 
 
 def earliest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key: the earliest-received copy. Rows with a null key part are dropped."""
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys and c not in RECEIPT_ORDER]
-    order = [c for c in RECEIPT_ORDER if c in df.columns] + rest
-    winner = F.min(F.struct(*[F.col(c) for c in order])).alias("_first")
+    columns = df.columns
+    rest = [c for c in columns if c not in keys and c not in RECEIPT_ORDER]
+    order = [c for c in RECEIPT_ORDER if c in columns] + rest
+    winner = F.expr("min(struct(" + ", ".join(f"`{c}`" for c in order) + ")) AS _first")
     return (
         df.where(keys_present(keys))
         .groupBy(*keys)
         .agg(winner)
-        .select(*[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in df.columns])
+        .selectExpr(*[f"`{c}`" if c in keys else f"_first.`{c}` AS `{c}`" for c in columns])
     )
 
 

@@ -5,14 +5,14 @@ unlabelled minutes dropped first, so lags and rolling frames count the
 surviving rows of each symbol; then row features, lag and rolling features,
 a forward fill per symbol and finally a fill with column medians over all
 symbols. All window features of one stage share one window specification,
-so Spark sorts the panel by symbol and minute once per stage and never
-shuffles it again in between."""
+so Spark sorts the panel by symbol and minute once and never shuffles it
+again in between."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions import scalar, windows
@@ -35,46 +35,44 @@ ZSCORE_INPUTS = {
 
 def add_row_features(panel: DataFrame) -> DataFrame:
     """Quote, trade and calendar features computed from one row each."""
-    cyclic = scalar.cyclic_time("bucket_ms")
-    return panel.select(
-        "*",
-        scalar.spread_bp().alias("spread_bp"),
-        scalar.quote_staleness_ms().alias("quote_staleness_ms"),
-        scalar.size_imbalance().alias("depth_imb_top1"),
-        scalar.microprice_premium_bp().alias("microprice_premium_bp"),
-        scalar.taker_imbalance().alias("taker_imb"),
-        scalar.taker_total().alias("taker_qty_tot"),
-        scalar.premium_bp("vwap", "mid").alias("vwap_premium_bp"),
-        *[expr.alias(name) for name, expr in cyclic.items()],
-    )
+    exprs = {
+        "spread_bp": scalar.spread_bp(),
+        "quote_staleness_ms": scalar.quote_staleness_ms(),
+        "depth_imb_top1": scalar.size_imbalance(),
+        "microprice_premium_bp": scalar.microprice_premium_bp(),
+        "taker_imb": scalar.taker_imbalance(),
+        "taker_qty_tot": scalar.taker_total(),
+        "vwap_premium_bp": scalar.premium_bp("vwap", "mid"),
+        **scalar.cyclic_time("bucket_ms"),
+    }
+    return panel.selectExpr("*", *[f"{e} AS {name}" for name, e in exprs.items()])
 
 
 def add_lag_features(panel: DataFrame) -> DataFrame:
     """First differences and log returns over the symbol's previous labelled rows."""
-    return panel.select(
+    return panel.selectExpr(
         "*",
-        windows.first_difference("spread_bp").alias("d_spread_bp"),
-        windows.first_difference("imb").alias("d_imb_1m"),
-        windows.log_return("mid", 1).alias("ret_1m"),
-        windows.log_return("mid", 2).alias("ret_2m"),
-        windows.log_return("mid", 5).alias("ret_5m"),
+        f"{windows.first_difference('spread_bp')} AS d_spread_bp",
+        f"{windows.first_difference('imb')} AS d_imb_1m",
+        f"{windows.log_return('mid', 1)} AS ret_1m",
+        f"{windows.log_return('mid', 2)} AS ret_2m",
+        f"{windows.log_return('mid', 5)} AS ret_5m",
     )
 
 
 def add_realized_vol(panel: DataFrame) -> DataFrame:
     """Population deviation of ``ret_1m``: 3 rows needing 3 values, 10 rows needing 5."""
-    return panel.select(
+    return panel.selectExpr(
         "*",
-        windows.rolling_std("ret_1m", 3, 3).alias("rv_3m"),
-        windows.rolling_std("ret_1m", 10, 5).alias("rv_10m"),
+        f"{windows.rolling_std('ret_1m', 3, 3)} AS rv_3m",
+        f"{windows.rolling_std('ret_1m', 10, 5)} AS rv_10m",
     )
 
 
 def add_zscores(panel: DataFrame, rows: int = 30, min_count: int = 5) -> DataFrame:
     """30-row rolling z-scores within each symbol."""
-    return panel.select(
-        "*",
-        *[windows.rolling_zscore(src, rows, min_count).alias(out) for out, src in ZSCORE_INPUTS.items()],
+    return panel.selectExpr(
+        "*", *[f"{windows.rolling_zscore(src, rows, min_count)} AS {out}" for out, src in ZSCORE_INPUTS.items()]
     )
 
 
@@ -88,26 +86,25 @@ def add_cross_symbol_zscores(
     positions are cut into blocks of ``block_rows`` and the last ``rows - 1``
     rows of each block are copied into the next block as context. Each
     block then computes its frames independently, in parallel."""
-    position = F.row_number().over(windows.by_symbol()) - F.lit(1)
-    indexed = panel.withColumn("_pos_in_symbol", position)
-    counts = panel.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
+    columns = panel.columns
+    indexed = panel.selectExpr("*", f"row_number() OVER ({windows.BY_SYMBOL}) - 1 AS _pos_in_symbol")
+    counts = panel.groupBy("symbol").agg(F.expr("count(1) AS _n"))
     # One row per symbol: the number of rows of all earlier symbols.
-    before = Window.orderBy("symbol").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("symbol", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    seq = indexed.join(offsets, "symbol").withColumn("_seq", F.col("_offset") + F.col("_pos_in_symbol"))
-    block = F.floor(F.col("_seq") / F.lit(block_rows)).cast("long")
-    own = seq.withColumn("_block", block).withColumn("_target", F.lit(True))
-    context = (
-        seq.where(F.pmod(F.col("_seq"), F.lit(block_rows)) >= F.lit(block_rows - (rows - 1)))
-        .withColumn("_block", block + F.lit(1))
-        .withColumn("_target", F.lit(False))
+    offsets = counts.selectExpr(
+        "symbol",
+        "coalesce(sum(_n) OVER (ORDER BY symbol ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _offset",
     )
-    w = Window.partitionBy("_block").orderBy("_seq")
-    scored = own.unionByName(context).select(
-        "*",
-        *[windows.rolling_zscore(src, rows, min_count, w).alias(out) for out, src in ZSCORE_INPUTS.items()],
+    seq = indexed.join(offsets, "symbol").selectExpr(*columns, "_offset + _pos_in_symbol AS _seq")
+    block = f"CAST(floor(_seq / {block_rows}) AS BIGINT)"
+    own = seq.selectExpr("*", f"{block} AS _block", "TRUE AS _target")
+    context = seq.where(f"pmod(_seq, {block_rows}) >= {block_rows - (rows - 1)}").selectExpr(
+        "*", f"{block} + 1 AS _block", "FALSE AS _target"
+    )
+    spec = "PARTITION BY _block ORDER BY _seq"
+    scored = own.unionByName(context).selectExpr(
+        "*", *[f"{windows.rolling_zscore(src, rows, min_count, spec)} AS {out}" for out, src in ZSCORE_INPUTS.items()]
     )
-    return scored.where("_target").drop("_pos_in_symbol", "_offset", "_seq", "_block", "_target")
+    return scored.where("_target").drop("_seq", "_block", "_target")
 
 
 def unfilled_features(labelled: DataFrame, cross_symbol: bool = False) -> DataFrame:
@@ -115,14 +112,13 @@ def unfilled_features(labelled: DataFrame, cross_symbol: bool = False) -> DataFr
     df = add_row_features(labelled.withColumn("n_trades", F.col("n_trades").cast("double")))
     df = add_lag_features(df)
     df = add_realized_vol(df)
-    df = add_cross_symbol_zscores(df) if cross_symbol else add_zscores(df)
-    return df
+    return add_cross_symbol_zscores(df) if cross_symbol else add_zscores(df)
 
 
 def forward_fill_features(df: DataFrame, cols: Sequence[str] = FEATURE_COLS) -> DataFrame:
     """Carries each symbol's last known value forward into later nulls, without limit."""
-    filled = {c: windows.forward_fill(c).alias(c) for c in cols}
-    return df.select(*[filled.get(c, F.col(c)) for c in df.columns])
+    wanted = set(cols)
+    return df.selectExpr(*[f"{windows.forward_fill(c)} AS {c}" if c in wanted else f"`{c}`" for c in df.columns])
 
 
 def column_medians(df: DataFrame, cols: Sequence[str], exact: bool = True, accuracy: int = 10_000) -> dict:
@@ -132,10 +128,10 @@ def column_medians(df: DataFrame, cols: Sequence[str], exact: bool = True, accur
     otherwise ``percentile_approx`` returns a value of the column whose rank
     is within ``1 / accuracy`` of the middle. The result is one row."""
     if exact:
-        aggs = [F.median(c).alias(c) for c in cols]
+        aggs = [f"median({c}) AS {c}" for c in cols]
     else:
-        aggs = [F.percentile_approx(c, 0.5, accuracy).alias(c) for c in cols]
-    row = df.agg(*aggs).first()
+        aggs = [f"percentile_approx({c}, 0.5, {accuracy}) AS {c}" for c in cols]
+    row = df.selectExpr(*aggs).first()
     return row.asDict() if row is not None else {c: None for c in cols}
 
 
@@ -143,27 +139,25 @@ def fill_with_medians(df: DataFrame, medians: dict) -> DataFrame:
     """Replaces the remaining nulls of each column by its median; an all-null column stays null."""
     types = dict(df.dtypes)
     out = []
-    for c in df.columns:
+    for c, t in types.items():
         m = medians.get(c)
-        if m is None:
-            out.append(F.col(c))
-        else:
-            out.append(F.coalesce(F.col(c), F.lit(m).cast(types[c])).alias(c))
-    return df.select(*out)
+        out.append(f"`{c}`" if m is None else f"coalesce(`{c}`, CAST({float(m)!r} AS {t})) AS `{c}`")
+    return df.selectExpr(*out)
 
 
 def impute_features(df: DataFrame, cols: Sequence[str] = FEATURE_COLS, exact: bool = True) -> DataFrame:
     """Forward fill per symbol, then fill what is left with column medians.
 
     The medians are taken after the forward fill, over all symbols, so a
-    leading gap takes a median that includes later rows."""
+    leading gap takes a median that includes later rows. The filled panel is
+    checkpointed because it is read twice: for the medians and for the output."""
     filled = materialize(forward_fill_features(df, cols))
     return fill_with_medians(filled, column_medians(filled, cols, exact))
 
 
 def to_matrix(df: DataFrame) -> DataFrame:
     """Projects to the 33 matrix columns with their fixed types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FEATURE_MATRIX.fields])
+    return df.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in FEATURE_MATRIX.fields])
 
 
 def feature_matrix(labelled: DataFrame, exact_medians: bool = True, cross_symbol: bool = False) -> DataFrame:

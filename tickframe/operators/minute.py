@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.scalar import MINUTE_MS, safe_div
@@ -30,6 +30,10 @@ K = list(MINUTE_KEY)
 MAKER_FLAG = "is_the_buyer_the_market_maker"
 
 
+def _agg(df: DataFrame, keys: list[str], *exprs: str) -> DataFrame:
+    return df.groupBy(*keys).agg(*[F.expr(e) for e in exprs])
+
+
 def minute_bucket(trades: DataFrame, width_ms: int = MINUTE_MS) -> DataFrame:
     """Each trade's receive millisecond and the receive-time bucket it falls in."""
     return with_receive_bucket(trades, width_ms).select("symbol", "trade_id", "ts_ms", "bucket_ms")
@@ -40,24 +44,23 @@ def trade_stats(trades: DataFrame, width_ms: int = MINUTE_MS) -> DataFrame:
     and the taker flow: count, volume, price x volume, first and last receive
     time, and volume by aggressor side (buyer-is-maker false is a taker buy)."""
     t = with_receive_bucket(valid_trades(trades), width_ms)
-    qty = F.col("quantity")
-    maker = F.col(MAKER_FLAG)
-    return t.groupBy(*K).agg(
-        F.count(F.lit(1)).alias("n_trades"),
-        F.sum(qty).alias("qty_sum"),
-        F.sum(F.col("price") * qty).alias("notional"),
-        F.min("ts_ms").alias("first_ts_ms"),
-        F.max("ts_ms").alias("last_ts_ms"),
-        F.sum(F.when(maker == F.lit(False), qty).otherwise(F.lit(0.0))).alias("taker_buy_qty"),
-        F.sum(F.when(maker == F.lit(True), qty).otherwise(F.lit(0.0))).alias("taker_sell_qty"),
+    return _agg(
+        t, K,
+        "count(1) AS n_trades",
+        "sum(quantity) AS qty_sum",
+        "sum(price * quantity) AS notional",
+        "min(ts_ms) AS first_ts_ms",
+        "max(ts_ms) AS last_ts_ms",
+        f"sum(CASE WHEN {MAKER_FLAG} = FALSE THEN quantity ELSE 0D END) AS taker_buy_qty",
+        f"sum(CASE WHEN {MAKER_FLAG} = TRUE THEN quantity ELSE 0D END) AS taker_sell_qty",
     )
 
 
+VWAP = f"{safe_div('notional', 'qty_sum')} AS vwap"
+
+
 def minute_trades_from_stats(stats: DataFrame) -> DataFrame:
-    return stats.select(
-        *K, "n_trades", "qty_sum", safe_div("notional", "qty_sum").alias("vwap"),
-        "first_ts_ms", "last_ts_ms",
-    )
+    return stats.selectExpr(*K, "n_trades", "qty_sum", VWAP, "first_ts_ms", "last_ts_ms")
 
 
 def minute_trades(trades: DataFrame, width_ms: int = MINUTE_MS) -> DataFrame:
@@ -66,7 +69,7 @@ def minute_trades(trades: DataFrame, width_ms: int = MINUTE_MS) -> DataFrame:
 
 
 def taker_flow_from_stats(stats: DataFrame) -> DataFrame:
-    return stats.select(*K, "taker_buy_qty", "taker_sell_qty", F.col("n_trades").alias("trade_count"))
+    return stats.selectExpr(*K, "taker_buy_qty", "taker_sell_qty", "n_trades AS trade_count")
 
 
 def taker_flow(trades: DataFrame) -> DataFrame:
@@ -77,35 +80,26 @@ def taker_flow(trades: DataFrame) -> DataFrame:
 def last_quote(quotes: DataFrame) -> DataFrame:
     """The minute's last valid quote: greatest ``ts_ms``, ties to the greatest update id."""
     q = with_receive_bucket(valid_quotes(quotes))
-    chosen = F.max(
-        F.struct(
-            "ts_ms", "order_book_update_id", "best_bid_price", "best_ask_price",
-            "best_bid_qty", "best_ask_qty",
-        )
-    ).alias("q")
-    return q.groupBy(*K).agg(chosen).select(*K, "q.*")
+    chosen = (
+        "max(struct(ts_ms, order_book_update_id, best_bid_price, best_ask_price, "
+        "best_bid_qty, best_ask_qty)) AS q"
+    )
+    return _agg(q, K, chosen).selectExpr(*K, "q.*")
 
 
-def spread_columns() -> list:
+def spread_columns() -> list[str]:
     """Spread, mid and source time of the chosen quote; spread and mid are
     null when it is crossed (ask below bid), with no fallback."""
-    bid, ask = F.col("best_bid_price"), F.col("best_ask_price")
-    uncrossed = ask >= bid
+    uncrossed = "best_ask_price >= best_bid_price"
     return [
-        F.when(uncrossed, ask - bid).alias("spread"),
-        F.when(uncrossed, (ask + bid) / F.lit(2.0)).alias("mid"),
-        F.col("ts_ms").alias("src_ts_ms"),
+        f"CASE WHEN {uncrossed} THEN best_ask_price - best_bid_price END AS spread",
+        f"CASE WHEN {uncrossed} THEN (best_ask_price + best_bid_price) / 2D END AS mid",
+        "ts_ms AS src_ts_ms",
     ]
 
 
 def spreads_from_last_quote(last: DataFrame) -> DataFrame:
-    spread, mid, src = spread_columns()
-    return last.select(
-        *K,
-        F.col("best_bid_price").alias("best_bid"),
-        F.col("best_ask_price").alias("best_ask"),
-        spread, mid, src,
-    )
+    return last.selectExpr(*K, "best_bid_price AS best_bid", "best_ask_price AS best_ask", *spread_columns())
 
 
 def minute_spreads(quotes: DataFrame) -> DataFrame:
@@ -113,7 +107,7 @@ def minute_spreads(quotes: DataFrame) -> DataFrame:
 
 
 def top_of_book_from_last_quote(last: DataFrame) -> DataFrame:
-    return last.select(*K, F.col("best_bid_qty").alias("bid_qty"), F.col("best_ask_qty").alias("ask_qty"))
+    return last.selectExpr(*K, "best_bid_qty AS bid_qty", "best_ask_qty AS ask_qty")
 
 
 def top_of_book_qty(quotes: DataFrame) -> DataFrame:
@@ -124,18 +118,17 @@ def top_of_book_qty(quotes: DataFrame) -> DataFrame:
 def minute_close(tickers: DataFrame) -> DataFrame:
     """The last positive ``last_price`` of the minute (ties to the greatest event time)."""
     t = with_receive_bucket(valid_tickers(tickers))
-    chosen = F.max(F.struct("ts_ms", "event_time", "last_price")).alias("c")
-    return t.groupBy(*K).agg(chosen).select(*K, F.col("c.last_price").alias("px_close"))
+    return _agg(t, K, "max(struct(ts_ms, event_time, last_price)) AS c").selectExpr(*K, "c.last_price AS px_close")
 
 
 def minute_returns(closes: DataFrame) -> DataFrame:
     """Simple return over the symbol's previous close row, however far back."""
-    return closes.select(*K, "px_close", simple_return("px_close").alias("ret"))
+    return closes.selectExpr(*K, "px_close", f"{simple_return('px_close')} AS ret")
 
 
 def rolling_vol_5m(closes: DataFrame, rows: int = 5) -> DataFrame:
     """Close, simple return and the mean absolute return of the last ``rows`` rows."""
-    return minute_returns(closes).withColumn("vol5m", trailing_mean_abs("ret", rows))
+    return minute_returns(closes).selectExpr("*", f"{trailing_mean_abs('ret', rows)} AS vol5m")
 
 
 def _valid_depth_bucketed(depth: DataFrame) -> DataFrame:
@@ -150,31 +143,31 @@ def book_imbalance(depth: DataFrame, lookback_ms: int = 1000) -> DataFrame:
     the per-minute window sees at most one row per millisecond of the minute
     no matter how many levels a hot symbol sends."""
     d = _valid_depth_bucketed(depth)
-    qty, side = F.col("qty"), F.col("side")
-    per_ms = d.groupBy(*K, "ts_ms").agg(
-        F.sum(F.when(side == "bid", qty).otherwise(F.lit(0.0))).alias("bid_qty"),
-        F.sum(F.when(side == "ask", qty).otherwise(F.lit(0.0))).alias("ask_qty"),
+    per_ms = _agg(
+        d, K + ["ts_ms"],
+        "sum(CASE WHEN side = 'bid' THEN qty ELSE 0D END) AS bid_qty",
+        "sum(CASE WHEN side = 'ask' THEN qty ELSE 0D END) AS ask_qty",
     )
-    last = F.max("ts_ms").over(Window.partitionBy(*K))
-    band = per_ms.withColumn("last_ts_ms", last).where(
-        F.col("ts_ms") > F.col("last_ts_ms") - F.lit(lookback_ms)
+    band = per_ms.selectExpr("*", "max(ts_ms) OVER (PARTITION BY symbol, bucket_ms) AS last_ts_ms").where(
+        f"ts_ms > last_ts_ms - {lookback_ms}"
     )
-    sums = band.groupBy(*K).agg(
-        F.sum("bid_qty").alias("bid_qty_1s"),
-        F.sum("ask_qty").alias("ask_qty_1s"),
-        F.max("last_ts_ms").alias("last_ts_ms"),
+    sums = _agg(
+        band, K,
+        "sum(bid_qty) AS bid_qty_1s",
+        "sum(ask_qty) AS ask_qty_1s",
+        "max(last_ts_ms) AS last_ts_ms",
     )
-    b, a = F.col("bid_qty_1s"), F.col("ask_qty_1s")
-    return sums.select(*K, b, a, safe_div(b - a, b + a).alias("imb"), "last_ts_ms")
+    imb = safe_div("(bid_qty_1s - ask_qty_1s)", "(bid_qty_1s + ask_qty_1s)")
+    return sums.selectExpr(*K, "bid_qty_1s", "ask_qty_1s", f"{imb} AS imb", "last_ts_ms")
 
 
 def depth_last_second(depth: DataFrame, lookback_ms: int = 1000) -> DataFrame:
     """The valid depth rows inside each minute's last ``lookback_ms`` band."""
     d = _valid_depth_bucketed(depth)
-    last = d.groupBy(*K).agg(F.max("ts_ms").alias("last_ts_ms"))
+    last = _agg(d, K, "max(ts_ms) AS last_ts_ms")
     return (
         d.join(last, K)
-        .where(F.col("ts_ms") > F.col("last_ts_ms") - F.lit(lookback_ms))
+        .where(f"ts_ms > last_ts_ms - {lookback_ms}")
         .select("symbol", "final_update_id", "price", "side", "qty", "ts_ms", "bucket_ms", "last_ts_ms")
     )
 
@@ -191,22 +184,24 @@ def merge_minute_tables(parts: list[tuple[DataFrame, bool]]) -> DataFrame:
     the minute universe; the others only add columns to it. Instead of a
     chain of joins, the parts are aligned to one schema, unioned and reduced
     by a single hash aggregate."""
+    part_types = [dict(df.dtypes) for df, _ in parts]
     types: dict[str, str] = {}
-    for df, _ in parts:
-        for name, dtype in df.dtypes:
+    for t in part_types:
+        for name, dtype in t.items():
             if name not in K:
                 types.setdefault(name, dtype)
     aligned = []
-    for df, defines in parts:
+    for (df, defines), own in zip(parts, part_types):
         aligned.append(
-            df.select(
+            df.selectExpr(
                 *K,
-                *[F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in types.items()],
-                F.lit(defines).alias("_in_universe"),
+                *[f"`{c}`" if c in own else f"CAST(NULL AS {t}) AS `{c}`" for c, t in types.items()],
+                f"{'TRUE' if defines else 'FALSE'} AS _in_universe",
             )
         )
-    merged = reduce(DataFrame.unionByName, aligned).groupBy(*K).agg(
-        *[F.max(c).alias(c) for c in types], F.max("_in_universe").alias("_in_universe")
+    merged = _agg(
+        reduce(DataFrame.unionByName, aligned), K,
+        *[f"max(`{c}`) AS `{c}`" for c in types], "max(_in_universe) AS _in_universe",
     )
     return merged.where("_in_universe").drop("_in_universe")
 

@@ -7,11 +7,12 @@ shuffle (see ``merge_minute_tables``)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickframe.functions.scalar import MINUTE_MS, direction, receive_ms, safe_div
+from tickframe.functions.scalar import MINUTE_MS, direction, receive_ms
 from tickframe.operators.minute import (
     K,
+    VWAP,
+    _agg,
     book_imbalance,
     last_quote,
     merge_minute_tables,
@@ -44,26 +45,22 @@ def horizon_mid(
     quote is keyed to the buckets whose window holds it: exactly one when the
     horizon is at most the bucket width, a short ``sequence`` otherwise. Then
     one aggregate per bucket picks the latest quote. Crossed quotes count."""
-    bid, ask = F.col("best_bid_price"), F.col("best_ask_price")
-    q = valid_quotes(quotes).select(
-        "symbol",
-        "order_book_update_id",
-        receive_ms("recv_unix").alias("ts_ms"),
-        ((bid + ask) / F.lit(2.0)).alias("mid"),
+    q = valid_quotes(quotes).selectExpr(
+        "symbol", "order_book_update_id", f"{receive_ms()} AS ts_ms",
+        "(best_bid_price + best_ask_price) / 2D AS mid",
     )
-    w = F.lit(width_ms).cast("long")
-    shifted = F.col("ts_ms") - F.lit(start_offset_ms).cast("long") - F.lit(1).cast("long")
-    latest_bucket = shifted - F.pmod(shifted, w)
+    shifted = f"(ts_ms - {start_offset_ms + 1}L)"
+    latest = f"({shifted} - pmod({shifted}, {width_ms}L))"
     if horizon_ms <= width_ms:
-        keyed = q.withColumn("bucket_ms", latest_bucket).where(
-            F.col("ts_ms") - F.col("bucket_ms") - F.lit(start_offset_ms) <= F.lit(horizon_ms)
+        keyed = q.selectExpr("*", f"{latest} AS bucket_ms").where(
+            f"ts_ms - bucket_ms - {start_offset_ms}L <= {horizon_ms}L"
         )
     else:
-        lowest = F.col("ts_ms") - F.lit(start_offset_ms + horizon_ms).cast("long")
-        earliest_bucket = lowest + F.pmod(-lowest, w)
-        keyed = q.withColumn("bucket_ms", F.explode(F.sequence(earliest_bucket, latest_bucket, w)))
-    chosen = F.max(F.struct("ts_ms", "order_book_update_id", "mid")).alias("h")
-    return keyed.groupBy(*K).agg(chosen).select(*K, F.col("h.mid").alias(name))
+        lowest = f"(ts_ms - {start_offset_ms + horizon_ms}L)"
+        earliest = f"({lowest} + pmod(-{lowest}, {width_ms}L))"
+        keyed = q.selectExpr("*", f"explode(sequence({earliest}, {latest}, {width_ms}L)) AS bucket_ms")
+    chosen = _agg(keyed, K, "max(struct(ts_ms, order_book_update_id, mid)) AS h")
+    return chosen.selectExpr(*K, f"h.mid AS {name}")
 
 
 def minute_panel(
@@ -80,21 +77,13 @@ def minute_panel(
     and ``src_ts_ms`` of the chosen quote; when ``enriched``, also the
     horizon mid, taker buy and sell volume and top-of-book sizes. Null where
     a source has no row."""
-    stats = trade_stats(trades)
-    last = last_quote(quotes)
-    trade_part = stats.select(
-        *K, "n_trades", "qty_sum", safe_div("notional", "qty_sum").alias("vwap"),
-        "taker_buy_qty", "taker_sell_qty",
+    trade_part = trade_stats(trades).selectExpr(
+        *K, "n_trades", "qty_sum", VWAP, "taker_buy_qty", "taker_sell_qty"
     )
-    quote_part = last.select(
-        *K,
-        *spread_columns(),
-        F.col("best_bid_qty").alias("bid_qty"),
-        F.col("best_ask_qty").alias("ask_qty"),
-    )
-    close_part = rolling_vol_5m(minute_close(tickers)).select(
-        *K, "vol5m", F.col("px_close").alias("last_price")
+    quote_part = last_quote(quotes).selectExpr(
+        *K, *spread_columns(), "best_bid_qty AS bid_qty", "best_ask_qty AS ask_qty"
     )
+    close_part = rolling_vol_5m(minute_close(tickers)).selectExpr(*K, "vol5m", "px_close AS last_price")
     parts = [
         (trade_part, True),
         (book_imbalance(depth).select(*K, "imb"), False),
@@ -108,12 +97,11 @@ def minute_panel(
 
 
 def universe_with(
-    trades: DataFrame, quotes: DataFrame, tickers: DataFrame, extra: DataFrame, quote_cols=()
+    trades: DataFrame, quotes: DataFrame, tickers: DataFrame, extra: DataFrame, quote_cols: tuple[str, ...] = ()
 ) -> DataFrame:
     """``extra`` (keyed by minute) on the minute universe: minutes with a
     valid trade, quote or close; null where ``extra`` has no row."""
-    last = last_quote(quotes)
-    quote_part = last.select(*K, *spread_columns()).select(*K, *quote_cols)
+    quote_part = last_quote(quotes).selectExpr(*K, *spread_columns()).select(*K, *quote_cols)
     parts = [
         (trade_stats(trades).select(*K), True),
         (quote_part, True),
@@ -127,5 +115,5 @@ def labelled_panel(panel: DataFrame, later: str = "mid_plus_30s", label: str = "
     """Minutes with both a mid and a horizon mid, labelled with the sign of the change.
 
     The label is computed before any lag, so later frames count these rows only."""
-    kept = panel.where(F.col("mid").isNotNull() & F.col(later).isNotNull())
-    return kept.withColumn(label, direction(later, "mid"))
+    kept = panel.where(f"mid IS NOT NULL AND {later} IS NOT NULL")
+    return kept.selectExpr("*", f"{direction(later, 'mid')} AS {label}")

@@ -14,8 +14,7 @@ the frames that can belong to its feed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tickframe.functions.parsing import text_to_double, text_to_long
 from tickframe import schemas
@@ -32,27 +31,24 @@ CHANNELS = (
     ("@depth", "depth"),
 )
 
-ENVELOPE = F.col("_env")
+def _get(path: str, as_type: str = "string") -> str:
+    return f"try_variant_get(_env, '{path}', '{as_type}')"
 
 
-def _get(path: str, as_type: str = "string") -> Column:
-    return F.expr(f"try_variant_get(_env, '{path}', '{as_type}')")
-
-
-def _kind(path: str) -> Column:
-    return F.expr(f"schema_of_variant(variant_get(_env, '{path}', 'variant'))")
+def _kind(path: str) -> str:
+    return f"schema_of_variant(variant_get(_env, '{path}', 'variant'))"
 
 
 def parse_envelopes(frames: DataFrame) -> DataFrame:
     """Frames that are complete JSON objects with a string ``stream`` and an
     object ``data``. Adds ``stream`` and keeps the parsed envelope for decoding."""
-    parsed = frames.withColumn("_env", F.expr("try_parse_json(value)"))
-    complete = F.rtrim(F.col("value")).endswith("}")
-    has_stream = _kind("$.stream") == F.lit("STRING")
-    has_data = _get("$.data", "struct<_present:string>").isNotNull()
-    return parsed.where(ENVELOPE.isNotNull() & complete & has_stream & has_data).withColumn(
-        "stream", _get("$.stream")
+    parsed = frames.selectExpr("*", "try_parse_json(value) AS _env")
+    valid = (
+        f"_env IS NOT NULL AND endswith(rtrim(value), '}}') "
+        f"AND {_kind('$.stream')} = 'STRING' "
+        f"AND {_get('$.data', 'struct<_present:string>')} IS NOT NULL"
     )
+    return parsed.where(valid).selectExpr("*", f"{_get('$.stream')} AS stream")
 
 
 def stamp_receive_time(frames: DataFrame) -> DataFrame:
@@ -61,51 +57,50 @@ def stamp_receive_time(frames: DataFrame) -> DataFrame:
 
     Both come from the recorded arrival time only, with integer arithmetic
     that does not depend on the session time zone, so replays are stable."""
-    us = F.unix_micros(F.col("recv_ts"))
-    ms = F.floor((us + F.lit(500)) / F.lit(1000)).cast("long")
-    day_us = F.lit(86_400_000_000)
-    in_day = F.pmod(us, day_us)
-    date = F.date_from_unix_date(F.floor(us / day_us).cast("int")).cast("string")
-    hh = F.lpad(F.floor(in_day / F.lit(3_600_000_000)).cast("string"), 2, "0")
-    mm = F.lpad(F.floor(F.pmod(in_day, F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("string"), 2, "0")
-    ss = F.lpad(F.floor(F.pmod(in_day, F.lit(60_000_000)) / F.lit(1_000_000)).cast("string"), 2, "0")
-    micros = F.pmod(us, F.lit(1_000_000))
-    fraction = F.when(micros != 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))).otherwise(F.lit(""))
-    iso = F.concat(date, F.lit("T"), hh, F.lit(":"), mm, F.lit(":"), ss, fraction, F.lit("Z"))
-    return frames.withColumn("recv_unix", ms / F.lit(1000.0)).withColumn("recv_iso", iso)
-
-
-def feed_of(stream: Column) -> Column:
+    us = "unix_micros(recv_ts)"
+    day = 86_400_000_000
+    in_day = f"pmod({us}, {day}L)"
+    date = f"CAST(date_from_unix_date(CAST(floor({us} / {day}) AS INT)) AS STRING)"
+
+    def two(e: str) -> str:
+        return f"lpad(CAST({e} AS STRING), 2, '0')"
+
+    hh = two(f"floor({in_day} / 3600000000)")
+    mm = two(f"floor(pmod({in_day}, 3600000000L) / 60000000)")
+    ss = two(f"floor(pmod({in_day}, 60000000L) / 1000000)")
+    micros = f"pmod({us}, 1000000L)"
+    fraction = f"CASE WHEN {micros} <> 0 THEN concat('.', lpad(CAST({micros} AS STRING), 6, '0')) ELSE '' END"
+    iso = f"concat({date}, 'T', {hh}, ':', {mm}, ':', {ss}, {fraction}, 'Z')"
+    recv_unix = f"CAST(floor(({us} + 500) / 1000) AS BIGINT) / 1000D"
+    return frames.selectExpr("*", f"{recv_unix} AS recv_unix", f"{iso} AS recv_iso")
+
+
+def feed_of(stream: str = "stream") -> str:
     """The feed named by the first channel marker the stream contains, else null."""
-    expr = None
-    for marker, feed in CHANNELS:
-        cond = stream.contains(marker)
-        expr = F.when(cond, F.lit(feed)) if expr is None else expr.when(cond, F.lit(feed))
-    return expr
+    cases = " ".join(f"WHEN contains({stream}, '{marker}') THEN '{feed}'" for marker, feed in CHANNELS)
+    return f"CASE {cases} END"
 
 
 def route_frames(envelopes: DataFrame) -> DataFrame:
     """Adds ``feed``; frames on unknown channels are dropped."""
-    return envelopes.withColumn("feed", feed_of(F.col("stream"))).where(F.col("feed").isNotNull())
+    return envelopes.selectExpr("*", f"{feed_of()} AS feed").where("feed IS NOT NULL")
 
 
-def may_belong_to(feed: str) -> Column:
+def may_belong_to(feed: str) -> str:
     """A necessary condition on the raw text for a frame to route to ``feed``."""
     marker = {f: m for m, f in CHANNELS}[feed]
-    return F.col("value").contains(marker)
+    return f"contains(value, '{marker}')"
 
 
 def envelopes_for(frames: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
     """Parsed, stamped and routed frames of the given feeds only."""
-    cond = None
-    for feed in feeds:
-        c = may_belong_to(feed)
-        cond = c if cond is None else cond | c
-    routed = route_frames(parse_envelopes(frames.where(cond)))
-    return stamp_receive_time(routed.where(F.col("feed").isin(*feeds)))
+    prefilter = " OR ".join(may_belong_to(f) for f in feeds)
+    routed = route_frames(parse_envelopes(frames.where(prefilter)))
+    wanted = ", ".join(f"'{f}'" for f in feeds)
+    return stamp_receive_time(routed.where(f"feed IN ({wanted})"))
 
 
-def _typed(path: str, dtype) -> Column:
+def _typed(path: str, dtype) -> str:
     text = _get(path)
     name = dtype.simpleString()
     if name == "bigint":
@@ -113,19 +108,19 @@ def _typed(path: str, dtype) -> Column:
     if name == "double":
         return text_to_double(text)
     if name == "boolean":
-        return F.when(_kind(path) == F.lit("BOOLEAN"), _get(path, "boolean"))
+        return f"CASE WHEN {_kind(path)} = 'BOOLEAN' THEN {_get(path, 'boolean')} END"
     return text
 
 
 def _decode(envelopes: DataFrame, layout: str, keys: dict[str, str], leading: tuple[str, ...] = ()) -> DataFrame:
     schema = schemas.TYPED[layout]
-    cols = [F.col(c) for c in leading]
+    cols = list(leading)
     for field in schema.fields:
         if field.name in ("recv_unix", "recv_iso"):
-            cols.append(F.col(field.name))
+            cols.append(field.name)
         else:
-            cols.append(_typed(keys[field.name], field.dataType).alias(field.name))
-    return envelopes.select(*cols)
+            cols.append(f"{_typed(keys[field.name], field.dataType)} AS `{field.name}`")
+    return envelopes.selectExpr(*cols)
 
 
 # JSON keys of each column, as sent by the exchange (case-sensitive).
@@ -174,48 +169,50 @@ DEPTH_KEYS = {
 
 
 def decode_trades(envelopes: DataFrame) -> DataFrame:
-    return _decode(envelopes.where(F.col("feed") == "trade"), "trade", TRADE_KEYS)
+    return _decode(envelopes.where("feed = 'trade'"), "trade", TRADE_KEYS)
 
 
 def decode_agg_trades(envelopes: DataFrame) -> DataFrame:
-    return _decode(envelopes.where(F.col("feed") == "agg_trade"), "agg_trade", AGG_TRADE_KEYS)
+    return _decode(envelopes.where("feed = 'agg_trade'"), "agg_trade", AGG_TRADE_KEYS)
 
 
 def decode_klines(envelopes: DataFrame) -> DataFrame:
     """All three candle feeds in one layout, with ``feed`` naming which."""
-    candles = envelopes.where(F.col("feed").isin("klines1", "klines3", "klines5"))
+    candles = envelopes.where("feed IN ('klines1', 'klines3', 'klines5')")
     return _decode(candles, "kline", KLINE_KEYS, leading=("feed",))
 
 
 def decode_ticker(envelopes: DataFrame) -> DataFrame:
-    return _decode(envelopes.where(F.col("feed") == "ticker"), "ticker", TICKER_KEYS)
+    return _decode(envelopes.where("feed = 'ticker'"), "ticker", TICKER_KEYS)
 
 
 def decode_book_ticker(envelopes: DataFrame) -> DataFrame:
-    return _decode(envelopes.where(F.col("feed") == "bookTicker"), "bookTicker", BOOK_TICKER_KEYS)
+    return _decode(envelopes.where("feed = 'bookTicker'"), "bookTicker", BOOK_TICKER_KEYS)
 
 
 def explode_depth(envelopes: DataFrame) -> DataFrame:
     """One row per ``[price, qty]`` level of ``b`` (side ``bid``) and ``a`` (side ``ask``).
 
     A missing or empty side gives no rows; zero sizes are kept."""
-    depth = envelopes.where(F.col("feed") == "depth")
-    head = [_typed(path, schemas.L if c != "event_type" and c != "symbol" else schemas.S).alias(c)
-            for c, path in DEPTH_KEYS.items()]
+    depth = envelopes.where("feed = 'depth'")
+    head = [
+        f"{_typed(path, schemas.S if c in ('event_type', 'symbol') else schemas.L)} AS {c}"
+        for c, path in DEPTH_KEYS.items()
+    ]
 
-    def levels(side: str, key: str) -> Column:
-        arr = F.coalesce(_get(f"$.data.{key}", "array<array<string>>"), F.array().cast("array<array<string>>"))
-        return F.transform(arr, lambda lv: F.struct(lv.alias("lv"), F.lit(side).alias("side")))
+    def levels(side: str, key: str) -> str:
+        arr = f"coalesce({_get(f'$.data.{key}', 'array<array<string>>')}, CAST(array() AS array<array<string>>))"
+        return f"transform({arr}, lv -> named_struct('lv', lv, 'side', '{side}'))"
 
-    exploded = depth.select(
+    exploded = depth.selectExpr(
         *head, "recv_unix", "recv_iso",
-        F.explode(F.concat(levels("bid", "b"), levels("ask", "a"))).alias("_level"),
+        f"explode(concat({levels('bid', 'b')}, {levels('ask', 'a')})) AS _level",
     )
-    return exploded.select(
+    return exploded.selectExpr(
         "event_type", "event_time", "symbol", "first_update_id", "final_update_id",
-        text_to_double(F.get(F.col("_level.lv"), 0)).alias("price"),
-        text_to_double(F.get(F.col("_level.lv"), 1)).alias("qty"),
-        F.col("_level.side").alias("side"),
+        f"{text_to_double('get(_level.lv, 0)')} AS price",
+        f"{text_to_double('get(_level.lv, 1)')} AS qty",
+        "_level.side AS side",
         "recv_unix", "recv_iso",
     )
 
