@@ -487,3 +487,11 @@ FROM (
 """
 
 PARSE_ENVELOPES = f"SELECT frame_offset, recv_ts, json_extract_string(value, '$.stream') AS stream FROM ({VALID_FRAMES})"
+
+STAGED_TRADES_TYPED = (
+    "SELECT " + ", ".join(
+        "CASE WHEN is_the_buyer_the_market_maker = 'True' THEN TRUE WHEN is_the_buyer_the_market_maker = 'False' "
+        "THEN FALSE END AS is_the_buyer_the_market_maker" if c == "is_the_buyer_the_market_maker" else c
+        for c in TRADE_COLS
+    ) + " FROM trades"
+)

@@ -146,3 +146,15 @@ def load_candle_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def depth_with_valid_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged depth rows whose side is exactly ``bid`` or ``ask``; repeats kept."""
     return check_depth_side(read_staged(spark, data_dir, "depth"))
+
+
+def stage_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the nine landing CSV files from the staged feeds, loads them back
+    positionally into a fresh staging area and returns the trade feed read back."""
+    from tickframe.sources import landing
+
+    run = fresh_dir(spark, "landing")
+    staged = {layout: read_staged(spark, data_dir, layout) for layout in schemas.STAGED}
+    paths = landing.write_landing_files(staged, f"{run}/csvs")
+    staging = landing.stage_from_landing(spark, paths)
+    return flags_to_boolean(staging["trade"])
