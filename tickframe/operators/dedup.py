@@ -41,7 +41,7 @@ def earliest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def new_keys_only(fresh: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``fresh`` whose key is absent from ``stored``: a stored key
     always keeps its stored row (insert-or-ignore)."""
-    return fresh.join(stored.select(*keys), list(keys), "left_anti")
+    return fresh.join(stored.select(*keys), list(keys), "left_anti").select(*fresh.columns)
 
 
 def insert_ignore(stored: DataFrame | None, staged: DataFrame, keys: Sequence[str]) -> DataFrame:

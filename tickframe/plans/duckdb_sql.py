@@ -495,3 +495,11 @@ STAGED_TRADES_TYPED = (
         for c in TRADE_COLS
     ) + " FROM trades"
 )
+
+LOAD_TRADE_FRAMES_INCREMENTAL = f"""
+WITH stored AS ({LOADED_TRADES}),
+new_rows AS ({_first_received(f"({DECODE_TRADE_FRAMES})", ("symbol", "trade_id"), TRADE_COLS)})
+SELECT * FROM stored
+UNION ALL
+SELECT n.* FROM new_rows n WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.symbol = n.symbol AND s.trade_id = n.trade_id)
+"""
