@@ -171,7 +171,8 @@ def test_bad_frames_are_dropped_and_depth_sides_are_exploded(spark):
         '{"stream":"aaa@miniTicker","data":{"e":"x"}}',
         '{"stream":"aaa@depth@100ms","data":{"e":"depthUpdate","E":1,"s":"AAA","U":5,"u":6,"b":[["1.5","2"],[1.4,0]]}}',
     ])
-    assert fr.route_frames(fr.parse_envelopes(f)).count() == 2
+    assert fr.parse_envelopes(f).count() == 2
+    assert [r["feed"] for r in fr.route_frames(fr.parse_envelopes(f)).collect()] == ["depth"]
     depth = rows(fr.decode_layout(f, "depth"), "price")
     assert [(r["side"], r["price"], r["qty"]) for r in depth] == [("bid", 1.4, 0.0), ("bid", 1.5, 2.0)]
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tickframe import schemas
 from tickframe.operators.dedup import earliest_per_key, insert_ignore
 from tickframe.operators.ticks import check_depth_side, flags_to_boolean
-from tickframe.sources.tables import read_staged
-from tickframe.workspace import fresh_dir, path_exists, save_and_reload
+from tickframe.sources.tables import read_staged, table_path
+from tickframe.workspace import derived_table, fresh_dir, path_exists, save_and_reload
 
 CANDLE_FEEDS = ("klines1", "klines3", "klines5")
 
@@ -43,11 +43,21 @@ def keyed_rows(staged: DataFrame, feed: str) -> DataFrame:
     return flags_to_boolean(earliest_per_key(rows, schemas.FEED_KEYS[feed]))
 
 
-def load_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+def compute_keyed_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """A keyed tick table computed from the staged table of ``data_dir`` (lazy)."""
     return keyed_rows(read_staged(spark, data_dir, schemas.layout(feed)), feed)
 
 
+def load_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """The keyed tick table of ``feed`` for the staged table of ``data_dir``.
+
+    It is loaded once per version of the staged file and stored under the
+    work folder; analytics jobs then read the stored keyed table instead of
+    deduplicating the staged rows again."""
+    staged_path = table_path(data_dir, schemas.STAGED_TABLE[schemas.layout(feed)])
+    return derived_table(spark, f"keyed-{feed}", [staged_path], lambda: compute_keyed_feed(spark, data_dir, feed))
+
+
 def load_candles(staged_candles: DataFrame) -> DataFrame:
     """The three candle tables as one, with ``feed`` first and key (feed, symbol, event_time)."""
     tagged = staged_candles.withColumn("feed", candle_feed(F.col("interval")))
@@ -77,7 +87,7 @@ def write_keyed_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict
     paths = {}
     for feed in schemas.FEEDS:
         path = f"{out_dir}/{feed}"
-        load_feed(spark, data_dir, feed).write.parquet(path)
+        compute_keyed_feed(spark, data_dir, feed).write.parquet(path)
         paths[feed] = path
     return paths
 
@@ -106,7 +116,7 @@ def load_tick_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_one(spark: SparkSession, data_dir: str, feed: str, name: str) -> DataFrame:
-    return save_and_reload(load_feed(spark, data_dir, feed), fresh_dir(spark, name))
+    return save_and_reload(compute_keyed_feed(spark, data_dir, feed), fresh_dir(spark, name))
 
 
 def load_trades(spark: SparkSession, data_dir: str) -> DataFrame:

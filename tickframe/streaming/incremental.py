@@ -117,9 +117,23 @@ class IncrementalMinuteSink:
             )
         stamped = with_receive_bucket(changed).drop("ts_ms").withColumnRenamed("bucket_ms", "_bucket")
         stamped.selectExpr("*", f"{batch_id}L AS _batch").write.mode("append").partitionBy("_kb").parquet(self.winners_path)
-        if self.metric is not None:
+        if self.metric is None:
+            return
+        if log is None and self._log(self.minutes_path) is None:
+            # Nothing stored before this batch: its own rows are all there is.
+            self._write_minutes(self.metric(rows), None, batch_id)
+        else:
             self._refresh_minutes(batch_id, columns, displaced)
 
+    def _write_minutes(self, metric: DataFrame, touched: DataFrame | None, batch_id: int) -> None:
+        out = metric.selectExpr("*", "TRUE AS _present")
+        if touched is not None:
+            absent = touched.join(metric.select(*K), K, "left_anti")
+            filler = [f"CAST(NULL AS {t}) AS `{c}`" for c, t in metric.dtypes if c not in K]
+            out = out.unionByName(absent.selectExpr(*K, *filler, "FALSE AS _present"))
+        out = out.selectExpr("*", f"{batch_id}L AS _batch", f"CAST(floor(bucket_ms / {MS_PER_DAY}) AS BIGINT) AS _day")
+        out.write.mode("append").partitionBy("_day").parquet(self.minutes_path)
+
     def _refresh_minutes(self, batch_id: int, columns: list[str], displaced: DataFrame | None) -> None:
         log = self.spark.read.parquet(self.winners_path)
         # This batch's candidates (including any left by an earlier attempt of
@@ -136,11 +150,5 @@ class IncrementalMinuteSink:
         keys = in_range.join(touched.withColumnRenamed("bucket_ms", "_bucket"), ["symbol", "_bucket"], "left_semi")
         candidates = log.join(keys.select(*self.keys, "_kb").distinct(), self.keys + ["_kb"], "left_semi")
         winners = with_receive_bucket(earliest_per_key(candidates.select(*columns), self.keys)).join(touched, K, "left_semi")
-        metric = self.metric(winners.drop("ts_ms", "bucket_ms"))
-        present = metric.selectExpr("*", "TRUE AS _present")
-        absent = touched.join(metric.select(*K), K, "left_anti")
-        filler = [f"CAST(NULL AS {t}) AS `{c}`" for c, t in metric.dtypes if c not in K]
-        out = present.unionByName(absent.selectExpr(*K, *filler, "FALSE AS _present"))
-        out = out.selectExpr("*", f"{batch_id}L AS _batch", f"CAST(floor(bucket_ms / {MS_PER_DAY}) AS BIGINT) AS _day")
-        out.write.mode("append").partitionBy("_day").parquet(self.minutes_path)
+        self._write_minutes(self.metric(winners.drop("ts_ms", "bucket_ms")), touched, batch_id)
         touched.unpersist()

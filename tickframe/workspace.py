@@ -71,3 +71,45 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Identifies the current version of an input file or folder: its
+    qualified path, total length and latest modification time."""
+    hadoop_path, fs = _file_system(spark, path)
+    summary = fs.getContentSummary(hadoop_path)
+    status = fs.getFileStatus(hadoop_path)
+    latest = status.getModificationTime()
+    if status.isDirectory():
+        for child in fs.listStatus(hadoop_path):
+            latest = max(latest, child.getModificationTime())
+    key = f"{fs.makeQualified(hadoop_path).toString()}|{summary.getLength()}|{summary.getFileCount()}|{latest}"
+    return uuid.uuid5(uuid.NAMESPACE_URL, key).hex
+
+
+def derived_table(spark: SparkSession, name: str, inputs: list[str], build) -> DataFrame:
+    """A table derived from ``inputs``, written once per version of the inputs.
+
+    The first call for a given version computes ``build()`` and writes it to
+    ``<work>/derived/<name>/<fingerprint>``; later calls (any job of any
+    session sharing the work folder) read that copy. A changed input gives a
+    new fingerprint and a new copy. Writers race safely: each writes a fresh
+    folder and the first to rename it into place wins."""
+    fingerprint = uuid.uuid5(uuid.NAMESPACE_URL, "|".join(input_fingerprint(spark, p) for p in inputs)).hex
+    target = f"{work_dir(spark)}/derived/{name}/{fingerprint}"
+    if path_exists(spark, f"{target}/_SUCCESS"):
+        return spark.read.parquet(target)
+    staging = f"{work_dir(spark)}/derived/{name}/_writing-{uuid.uuid4().hex}"
+    build().write.parquet(staging)
+    src, fs = _file_system(spark, staging)
+    dst, _ = _file_system(spark, target)
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst) and not path_exists(spark, f"{target}/_SUCCESS"):
+        return spark.read.parquet(staging)
+    return spark.read.parquet(target)
