@@ -17,6 +17,8 @@ CASES = {
     "decode_ticker_frames": (decode.decode_ticker_frames, q.DECODE_TICKER_FRAMES),
     "decode_book_ticker_frames": (decode.decode_book_ticker_frames, q.DECODE_BOOK_TICKER_FRAMES),
     "explode_depth_frames": (decode.explode_depth_frames, q.EXPLODE_DEPTH_FRAMES),
+    "decode_frames_batch": (decode.decode_frames_batch, q.FEED_SUMMARY),
+    "capture_frames_stream": (streams.capture_frames_stream, q.FEED_SUMMARY),
     "check_depth_side": (load.depth_with_valid_side, q.CHECK_DEPTH_SIDE),
     "stage_landing_files": (load.stage_landing_files, q.STAGED_TRADES_TYPED),
     "load_tick_tables": (load.load_tick_tables, q.LOAD_TICK_TABLES),

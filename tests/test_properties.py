@@ -80,3 +80,24 @@ def test_tick_table_counts(spark, small_dir):
     counts = {r["feed"]: r for r in load.load_tick_tables(spark, small_dir).collect()}
     assert set(counts) == {"agg_trade", "trade", "klines1", "klines3", "klines5", "ticker", "bookTicker", "depth"}
     assert all(0 < r["n_loaded"] <= r["n_staged"] for r in counts.values())
+
+
+def test_approximate_medians_are_column_values_near_the_middle_rank(spark, small_dir):
+    from tickframe.operators import features as fe
+    from tickframe.operators import panel as pn
+
+    feeds = minutes.market_feeds(spark, small_dir)
+    labelled = pn.labelled_panel(pn.minute_panel(feeds.trades, feeds.quotes, feeds.depth, feeds.tickers))
+    filled = fe.forward_fill_features(fe.unfilled_features(labelled).select("symbol", "bucket_ms", *FEATURE_COLS))
+    approx = fe.column_medians(filled, FEATURE_COLS, exact=False)
+    values = filled.toPandas()
+    for c in FEATURE_COLS:
+        col = values[c].dropna().sort_values().to_numpy()
+        if len(col) == 0:
+            assert approx[c] is None
+            continue
+        assert approx[c] in set(col)
+        lo = (col < approx[c]).sum()
+        hi = (col <= approx[c]).sum()
+        target = len(col) / 2
+        assert lo - 0.001 * len(col) - 1 <= target <= hi + 0.001 * len(col) + 1

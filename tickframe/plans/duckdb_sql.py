@@ -486,7 +486,21 @@ FROM (
   FROM ({ROUTED}) WHERE feed = 'depth')
 """
 
-PARSE_ENVELOPES = f"SELECT frame_offset, recv_ts, json_extract_string(value, '$.stream') AS stream FROM ({VALID_FRAMES})"
+PARSE_ENVELOPES = (
+    f"SELECT frame_offset, CAST(recv_ts AS TIMESTAMP) AS recv_ts, json_extract_string(value, '$.stream') AS stream "
+    f"FROM ({VALID_FRAMES})"
+)
+
+FEED_SUMMARY = f"""
+SELECT feed, symbol, count(*) AS n_rows, min(recv_unix) AS min_recv_unix, max(recv_unix) AS max_recv_unix FROM (
+  SELECT 'trade' AS feed, symbol, recv_unix FROM ({DECODE_TRADE_FRAMES})
+  UNION ALL SELECT 'agg_trade', symbol, recv_unix FROM ({DECODE_AGG_TRADE_FRAMES})
+  UNION ALL SELECT feed, symbol, recv_unix FROM ({DECODE_KLINE_FRAMES})
+  UNION ALL SELECT 'ticker', symbol, recv_unix FROM ({DECODE_TICKER_FRAMES})
+  UNION ALL SELECT 'bookTicker', symbol, recv_unix FROM ({DECODE_BOOK_TICKER_FRAMES})
+  UNION ALL SELECT 'depth', symbol, recv_unix FROM ({EXPLODE_DEPTH_FRAMES}))
+GROUP BY feed, symbol
+"""
 
 STAGED_TRADES_TYPED = (
     "SELECT " + ", ".join(

@@ -100,27 +100,54 @@ def envelopes_for(frames: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
     return stamp_receive_time(routed.where(f"feed IN ({wanted})"))
 
 
-def _typed(path: str, dtype) -> str:
-    text = _get(path)
+def _convert(text: str, dtype, raw_variant: str | None = None) -> str:
     name = dtype.simpleString()
     if name == "bigint":
         return text_to_long(text)
     if name == "double":
         return text_to_double(text)
     if name == "boolean":
-        return f"CASE WHEN {_kind(path)} = 'BOOLEAN' THEN {_get(path, 'boolean')} END"
+        return f"CASE WHEN schema_of_variant({raw_variant}) = 'BOOLEAN' THEN try_variant_get({raw_variant}, '$', 'boolean') END"
     return text
 
 
+def _typed(path: str, dtype) -> str:
+    """One field by its own path lookup (used for the few fields outside a payload object)."""
+    return _convert(_get(path), dtype, f"variant_get(_env, '{path}', 'variant')")
+
+
 def _decode(envelopes: DataFrame, layout: str, keys: dict[str, str], leading: tuple[str, ...] = ()) -> DataFrame:
+    """Typed columns of ``layout`` from the payload fields named in ``keys``.
+
+    Each JSON object level (``$.data``, ``$.data.k``) is read with a single
+    cast of the variant to a struct of its fields, matched by exact
+    (case-sensitive) key; booleans are kept as variants so their JSON type
+    can be checked. The struct is then re-cast by position to plain field
+    names, because ``e`` and ``E`` cannot be told apart by name in SQL."""
     schema = schemas.TYPED[layout]
+    fields = [f for f in schema.fields if f.name not in ("recv_unix", "recv_iso")]
+    parents: dict[str, list] = {}
+    for f in fields:
+        parent, key = keys[f.name].rsplit(".", 1)
+        parents.setdefault(parent, []).append((f, key))
+    extracted = list(leading) + ["recv_unix", "recv_iso"]
+    slots = {}
+    for i, (parent, members) in enumerate(parents.items()):
+        kinds = ["variant" if f.dataType.simpleString() == "boolean" else "string" for f, _ in members]
+        by_key = ", ".join(f"`{key}`: {kind}" for (_, key), kind in zip(members, kinds))
+        by_slot = ", ".join(f"c{j}: {kind}" for j, kind in enumerate(kinds))
+        extracted.append(f"CAST(try_variant_get(_env, '{parent}', 'struct<{by_key}>') AS struct<{by_slot}>) AS _o{i}")
+        for j, (f, _) in enumerate(members):
+            slots[f.name] = f"_o{i}.c{j}"
+    objects = envelopes.selectExpr(*extracted)
     cols = list(leading)
     for field in schema.fields:
         if field.name in ("recv_unix", "recv_iso"):
             cols.append(field.name)
         else:
-            cols.append(f"{_typed(keys[field.name], field.dataType)} AS `{field.name}`")
-    return envelopes.selectExpr(*cols)
+            slot = slots[field.name]
+            cols.append(f"{_convert(slot, field.dataType, slot)} AS `{field.name}`")
+    return objects.selectExpr(*cols)
 
 
 # JSON keys of each column, as sent by the exchange (case-sensitive).
