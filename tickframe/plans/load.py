@@ -17,7 +17,7 @@ from tickframe import schemas
 from tickframe.operators.dedup import earliest_per_key, insert_ignore
 from tickframe.operators.ticks import check_depth_side, flags_to_boolean
 from tickframe.sources.tables import read_staged, table_path
-from tickframe.workspace import derived_table, fresh_dir, path_exists, save_and_reload
+from tickframe.workspace import derived_path, fresh_dir, path_exists, save_and_reload
 
 CANDLE_FEEDS = ("klines1", "klines3", "klines5")
 
@@ -54,8 +54,14 @@ def load_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     It is loaded once per version of the staged file and stored under the
     work folder; analytics jobs then read the stored keyed table instead of
     deduplicating the staged rows again."""
+    return spark.read.parquet(keyed_feed_path(spark, data_dir, feed))
+
+
+def keyed_feed_path(spark: SparkSession, data_dir: str, feed: str) -> str:
+    """The stored keyed tick table of ``feed``, loaded first if this version of
+    the staged file has not been loaded yet."""
     staged_path = table_path(data_dir, schemas.STAGED_TABLE[schemas.layout(feed)])
-    return derived_table(spark, f"keyed-{feed}", [staged_path], lambda: compute_keyed_feed(spark, data_dir, feed))
+    return derived_path(spark, f"keyed-{feed}", [staged_path], lambda: compute_keyed_feed(spark, data_dir, feed))
 
 
 def load_candles(staged_candles: DataFrame) -> DataFrame:
@@ -110,38 +116,35 @@ def tick_table_counts(spark: SparkSession, data_dir: str, paths: dict[str, str])
 
 
 def load_tick_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads all eight staged feeds into keyed tick tables; reports rows in and rows kept."""
-    out = fresh_dir(spark, "tick_tables")
-    return tick_table_counts(spark, data_dir, write_keyed_tables(spark, data_dir, out))
-
-
-def _load_one(spark: SparkSession, data_dir: str, feed: str, name: str) -> DataFrame:
-    return save_and_reload(compute_keyed_feed(spark, data_dir, feed), fresh_dir(spark, name))
+    """Loads all eight staged feeds into the stored keyed tick tables (a
+    version already loaded is not loaded again); reports rows in and rows kept."""
+    paths = {feed: keyed_feed_path(spark, data_dir, feed) for feed in schemas.FEEDS}
+    return tick_table_counts(spark, data_dir, paths)
 
 
 def load_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed trade table: one row per (symbol, trade_id), first received copy winning."""
-    return _load_one(spark, data_dir, "trade", "trade")
+    return load_feed(spark, data_dir, "trade")
 
 
 def load_agg_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed aggregated-trade table, one row per (symbol, aggregate_trade_id)."""
-    return _load_one(spark, data_dir, "agg_trade", "agg_trade")
+    return load_feed(spark, data_dir, "agg_trade")
 
 
 def load_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed 24-hour ticker table, one row per (symbol, event_time)."""
-    return _load_one(spark, data_dir, "ticker", "ticker")
+    return load_feed(spark, data_dir, "ticker")
 
 
 def load_book_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed best bid/ask table, one row per (symbol, order_book_update_id)."""
-    return _load_one(spark, data_dir, "bookTicker", "bookTicker")
+    return load_feed(spark, data_dir, "bookTicker")
 
 
 def load_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed depth table, one row per (symbol, final_update_id, price, side)."""
-    return _load_one(spark, data_dir, "depth", "depth")
+    return load_feed(spark, data_dir, "depth")
 
 
 def load_candle_tables(spark: SparkSession, data_dir: str) -> DataFrame:

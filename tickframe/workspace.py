@@ -93,23 +93,28 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return uuid.uuid5(uuid.NAMESPACE_URL, key).hex
 
 
-def derived_table(spark: SparkSession, name: str, inputs: list[str], build) -> DataFrame:
-    """A table derived from ``inputs``, written once per version of the inputs.
-
-    The first call for a given version computes ``build()`` and writes it to
-    ``<work>/derived/<name>/<fingerprint>``; later calls (any job of any
-    session sharing the work folder) read that copy. A changed input gives a
-    new fingerprint and a new copy. Writers race safely: each writes a fresh
-    folder and the first to rename it into place wins."""
+def derived_path(spark: SparkSession, name: str, inputs: list[str], build) -> str:
+    """Where the table derived from ``inputs`` is stored, writing it first if needed.
+
+    The first call for a given version of the inputs computes ``build()`` and
+    writes it to ``<work>/derived/<name>/<fingerprint>``; later calls (any job
+    of any session sharing the work folder) find it there. A changed input
+    gives a new fingerprint and a new copy. Writers race safely: each writes
+    a fresh folder and the first to rename it into place wins."""
     fingerprint = uuid.uuid5(uuid.NAMESPACE_URL, "|".join(input_fingerprint(spark, p) for p in inputs)).hex
     target = f"{work_dir(spark)}/derived/{name}/{fingerprint}"
     if path_exists(spark, f"{target}/_SUCCESS"):
-        return spark.read.parquet(target)
+        return target
     staging = f"{work_dir(spark)}/derived/{name}/_writing-{uuid.uuid4().hex}"
     build().write.parquet(staging)
     src, fs = _file_system(spark, staging)
     dst, _ = _file_system(spark, target)
     fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst) and not path_exists(spark, f"{target}/_SUCCESS"):
-        return spark.read.parquet(staging)
-    return spark.read.parquet(target)
+        return staging
+    return target
+
+
+def derived_table(spark: SparkSession, name: str, inputs: list[str], build) -> DataFrame:
+    """The table of ``derived_path``, read back."""
+    return spark.read.parquet(derived_path(spark, name, inputs, build))
