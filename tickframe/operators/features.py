@@ -123,17 +123,76 @@ def forward_fill_features(df: DataFrame, cols: Sequence[str] = FEATURE_COLS) ->
     return df.selectExpr(*[f"{windows.forward_fill(c)} AS {c}" if c in wanted else f"`{c}`" for c in df.columns])
 
 
+def _sql_double(v: float) -> str:
+    return f"CAST('{float(v)!r}' AS DOUBLE)"
+
+
+# Up to this many rows, Spark's ``median`` (which keeps a column's distinct
+# values in one task) is used directly; beyond it the bracketed selection.
+SINGLE_TASK_MEDIAN_ROWS = 200_000
+
+
+def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000) -> dict:
+    """Exact medians (the mean of the two middle values for an even count) of
+    many columns, without holding any column whole in one task.
+
+    First pass: the count of each column and an approximate bracket around
+    its middle rank. Second pass: the number of values below the bracket and
+    the sorted values inside it, from which the middle values are picked by
+    rank; the bracket holds a few ``n / accuracy`` values. A column whose
+    bracket misses the middle rank (the sketch's error bound exceeded) falls
+    back to Spark's exact ``median``. Inputs of at most
+    ``SINGLE_TASK_MEDIAN_ROWS`` rows use ``median`` directly."""
+    if df.count() <= SINGLE_TASK_MEDIAN_ROWS:
+        return df.selectExpr(*[f"median({c}) AS `{c}`" for c in cols]).first().asDict()
+    margin = 2.0 / accuracy
+    probes = f"array({0.5 - margin!r}D, {0.5 + margin!r}D)"
+    first_exprs = []
+    for i, c in enumerate(cols):
+        first_exprs += [f"count({c}) AS n{i}", f"percentile_approx(CAST({c} AS DOUBLE), {probes}, {accuracy}) AS b{i}"]
+    first = df.selectExpr(*first_exprs).first()
+    medians: dict = {}
+    picks, fallback = [], []
+    for i, c in enumerate(cols):
+        n, bracket = first[f"n{i}"], first[f"b{i}"]
+        if not n:
+            medians[c] = None
+            continue
+        lo, hi = bracket
+        x = f"CAST({c} AS DOUBLE)"
+        inside = f"sort_array(collect_list(CASE WHEN {x} >= {_sql_double(lo)} AND {x} <= {_sql_double(hi)} THEN {x} END))"
+        below = f"count_if({x} < {_sql_double(lo)})"
+        picks.append((c, n, f"{below} AS below{i}", f"{inside} AS band{i}", i))
+    if picks:
+        aggregated = df.selectExpr(*[e for p in picks for e in p[2:4]])
+        chosen = []
+        for c, n, _, _, i in picks:
+            k_lo, k_hi = (n - 1) // 2, n // 2
+            j_lo, j_hi = f"({k_lo} - below{i})", f"({k_hi} - below{i})"
+            ok = f"{j_lo} >= 0 AND {j_hi} < size(band{i})"
+            chosen.append(
+                f"CASE WHEN {ok} THEN band{i}[{j_lo}] + 0.5D * (band{i}[{j_hi}] - band{i}[{j_lo}]) END AS m{i}"
+            )
+        row = aggregated.selectExpr(*chosen).first()
+        for c, _, _, _, i in picks:
+            medians[c] = row[f"m{i}"]
+            if medians[c] is None:
+                fallback.append(c)
+    if fallback:
+        row = df.selectExpr(*[f"median({c}) AS `{c}`" for c in fallback]).first()
+        medians.update(row.asDict())
+    return medians
+
+
 def column_medians(df: DataFrame, cols: Sequence[str], exact: bool = True, accuracy: int = 10_000) -> dict:
-    """Median of each column over all rows, computed in one aggregation.
+    """Median of each column over all rows.
 
-    ``exact`` interpolates between the two middle values of an even count;
-    otherwise ``percentile_approx`` returns a value of the column whose rank
-    is within ``1 / accuracy`` of the middle. The result is one row."""
+    ``exact`` gives the interpolated median (see ``exact_medians``); otherwise
+    ``percentile_approx`` returns a value of the column whose rank is within
+    ``1 / accuracy`` of the middle, in one aggregation."""
     if exact:
-        aggs = [f"median({c}) AS {c}" for c in cols]
-    else:
-        aggs = [f"percentile_approx({c}, 0.5, {accuracy}) AS {c}" for c in cols]
-    row = df.selectExpr(*aggs).first()
+        return exact_medians(df, cols)
+    row = df.selectExpr(*[f"percentile_approx({c}, 0.5, {accuracy}) AS {c}" for c in cols]).first()
     return row.asDict() if row is not None else {c: None for c in cols}
 
 
