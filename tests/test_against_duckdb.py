@@ -29,6 +29,8 @@ CASES = {
     "load_book_tickers_dedup": (load.load_book_tickers, q.LOADED_BOOK_TICKERS),
     "load_depth_dedup": (load.load_depth, q.LOADED_DEPTH),
     "load_trade_frames_incremental": (refresh.load_trade_frames_incremental, q.LOAD_TRADE_FRAMES_INCREMENTAL),
+    "frames_into_tick_tables": (refresh.frames_into_tick_tables, q.FRAMES_INTO_TICK_TABLES),
+    "frames_to_feature_matrix": (pipeline.frames_to_feature_matrix, q.FRAMES_TO_FEATURE_MATRIX),
     "valid_ticks": (minutes.valid_ticks, q.VALID_TICKS),
     "minute_bucket": (minutes.minute_bucket, q.MINUTE_BUCKET),
     "minute_trades": (minutes.minute_trades, q.MINUTE_TRADES),
@@ -80,6 +82,7 @@ def test_matches_duckdb(spark, small_dir, name):
 ODD_CASES = (
     "load_trades_dedup", "load_depth_dedup", "load_candles_dedup", "decode_trade_frames",
     "explode_depth_frames", "book_imbalance_1s", "build_feature_matrix", "cross_symbol_zscores",
+    "frames_to_feature_matrix", "frames_into_tick_tables",
 )
 
 

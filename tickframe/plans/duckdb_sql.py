@@ -517,3 +517,51 @@ SELECT * FROM stored
 UNION ALL
 SELECT n.* FROM new_rows n WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.symbol = n.symbol AND s.trade_id = n.trade_id)
 """
+
+
+def _on_decoded_frames(sql: str) -> str:
+    """``sql`` with the four staged feeds it loads replaced by the feeds decoded from frames."""
+    swaps = {
+        " FROM trades WHERE ": f" FROM ({DECODE_TRADE_FRAMES}) WHERE ",
+        " FROM book_tickers WHERE ": f" FROM ({DECODE_BOOK_TICKER_FRAMES}) WHERE ",
+        " FROM (SELECT * FROM depth_levels WHERE side IN ('bid', 'ask')) WHERE ":
+            f" FROM (SELECT * FROM ({EXPLODE_DEPTH_FRAMES}) WHERE side IN ('bid', 'ask')) WHERE ",
+        " FROM tickers WHERE ": f" FROM ({DECODE_TICKER_FRAMES}) WHERE ",
+    }
+    for staged, decoded in swaps.items():
+        assert staged in sql
+        sql = sql.replace(staged, decoded)
+    return sql
+
+
+FRAMES_TO_FEATURE_MATRIX = _on_decoded_frames(BUILD_FEATURE_MATRIX)
+
+
+def _new_key_counts(feed: str, stored: str, decoded: str, keys: tuple[str, ...]) -> str:
+    k = ", ".join(keys)
+    present = " AND ".join(f"{c} IS NOT NULL" for c in keys)
+    join = " AND ".join(f"s.{c} = n.{c}" for c in keys)
+    return f"""
+SELECT '{feed}' AS feed, (SELECT count(*) FROM ({stored})) AS n_stored,
+       (SELECT count(*) FROM (SELECT DISTINCT {k} FROM ({decoded}) WHERE {present}) n
+        WHERE NOT EXISTS (SELECT 1 FROM ({stored}) s WHERE {join})) AS n_added
+"""
+
+
+_FRAME_FEEDS = [
+    ("trade", LOADED_TRADES, DECODE_TRADE_FRAMES, ("symbol", "trade_id")),
+    ("agg_trade", LOADED_AGG_TRADES, DECODE_AGG_TRADE_FRAMES, ("symbol", "aggregate_trade_id")),
+    *[
+        (f, f"SELECT * FROM ({LOADED_CANDLES}) WHERE feed = '{f}'", f"SELECT * FROM ({DECODE_KLINE_FRAMES}) WHERE feed = '{f}'", ("symbol", "event_time"))
+        for f in ("klines1", "klines3", "klines5")
+    ],
+    ("ticker", LOADED_TICKERS, DECODE_TICKER_FRAMES, ("symbol", "event_time")),
+    ("bookTicker", LOADED_BOOK_TICKERS, DECODE_BOOK_TICKER_FRAMES, ("symbol", "order_book_update_id")),
+    ("depth", LOADED_DEPTH, f"SELECT * FROM ({EXPLODE_DEPTH_FRAMES}) WHERE side IN ('bid', 'ask')", ("symbol", "final_update_id", "price", "side")),
+]
+
+FRAMES_INTO_TICK_TABLES = (
+    "SELECT feed, n_stored, n_added, n_stored + n_added AS n_after FROM ("
+    + " UNION ALL ".join(_new_key_counts(*f) for f in _FRAME_FEEDS)
+    + ")"
+)

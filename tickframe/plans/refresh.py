@@ -18,6 +18,7 @@ from tickframe.operators.dedup import earliest_per_key
 from tickframe.operators.ticks import with_receive_bucket
 from tickframe.plans.decode import read_feed_table, write_feed_tables
 from tickframe.plans.load import append_new_keys, load_feed, write_keyed_tables
+from tickframe.plans.pipeline import upsert_minutes
 from tickframe.sources import frames as fr
 from tickframe.sources.tables import read_frames
 from tickframe.workspace import fresh_dir, save_and_reload
@@ -119,7 +120,7 @@ def frames_into_tick_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_minute_trades(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Fresh minute rows replace stored rows of the same minute; others stay."""
-    return stored.join(fresh.select(*K), K, "left_anti").unionByName(fresh)
+    return upsert_minutes(stored, fresh)
 
 
 def save_minutes(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
