@@ -69,3 +69,15 @@ def test_capture_restart_equals_batch_replay(spark, medium_dir):
         a = spark.read.schema(schemas.TYPED[schemas.layout(feed)]).parquet(landed[feed])
         b = spark.read.schema(schemas.TYPED[schemas.layout(feed)]).parquet(batch[feed])
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_watermark_dedup_keeps_every_key_and_one_copy_per_batch(spark, small_dir):
+    from tickframe.streaming.jobs import stream_dedup_within_watermark
+
+    out = stream_dedup_within_watermark(spark, small_dir)
+    staged = spark.read.parquet(f"{small_dir}/trades.parquet").where("symbol IS NOT NULL AND trade_id IS NOT NULL")
+    keys = staged.select("symbol", "trade_id").distinct()
+    # One micro-batch: every key is kept, and repeats inside the batch are dropped.
+    assert out.select("symbol", "trade_id").distinct().count() == keys.count()
+    assert out.where("symbol IS NOT NULL AND trade_id IS NOT NULL").count() == keys.count()
+    assert out.select("symbol", "trade_id").exceptAll(keys).count() == 0
