@@ -4,7 +4,6 @@ group, each computed on the labelled rows before or after filling."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickframe.operators import features as fe
 from tickframe.operators import panel as pn
