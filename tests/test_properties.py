@@ -101,3 +101,34 @@ def test_approximate_medians_are_column_values_near_the_middle_rank(spark, small
         hi = (col <= approx[c]).sum()
         target = len(col) / 2
         assert lo - 0.001 * len(col) - 1 <= target <= hi + 0.001 * len(col) + 1
+
+
+def test_minute_refresh_replaces_recomputed_minutes_and_keeps_others(spark, small_dir):
+    from tickframe.plans.pipeline import refresh_minute_store
+
+    feeds = minutes.market_feeds(spark, small_dir)
+    store = fresh_dir(spark, "minute-store")
+    first = refresh_minute_store(spark, feeds, None, f"{store}/v-1")
+    stored = spark.read.parquet(first["minute_trades"])
+    # A made-up stored minute far outside the data, and a stored minute with a wrong count.
+    row = stored.orderBy("symbol", "bucket_ms").first()
+    extra = spark.createDataFrame([("ZZZ", 0, 1, 1.0, 1.0, 0, 0)], stored.schema)
+    wrong = stored.where(f"symbol = '{row['symbol']}' AND bucket_ms = {row['bucket_ms']}").selectExpr(
+        "symbol", "bucket_ms", "n_trades + 100 AS n_trades", "qty_sum", "vwap", "first_ts_ms", "last_ts_ms"
+    )
+    tampered = stored.join(wrong.select("symbol", "bucket_ms"), ["symbol", "bucket_ms"], "left_anti").unionByName(wrong).unionByName(extra)
+    for name, path in first.items():
+        df = tampered if name == "minute_trades" else spark.read.parquet(path)
+        df.write.parquet(f"{store}/v-2/{name}")
+    second = refresh_minute_store(spark, feeds, f"{store}/v-2", f"{store}/v-3")
+    merged = spark.read.parquet(second["minute_trades"])
+    assert merged.where("symbol = 'ZZZ'").count() == 1
+    fixed = merged.where(f"symbol = '{row['symbol']}' AND bucket_ms = {row['bucket_ms']}").first()
+    assert fixed["n_trades"] == row["n_trades"]
+    assert merged.count() == stored.count() + 1
+
+
+def test_refresh_job_twice_gives_the_same_panel(spark, small_dir):
+    a = pipeline.refresh_minute_metrics(spark, small_dir)
+    b = pipeline.refresh_minute_metrics(spark, small_dir)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0

@@ -3,6 +3,9 @@ raw frames, and the refresh of the stored minute tables."""
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from tickframe.plans import export
 from tickframe.plans.decode import read_feed_table, write_feed_tables
 from tickframe.plans.minutes import MarketFeeds, market_feeds
 from tickframe.sources.tables import read_frames
-from tickframe.workspace import fresh_dir, path_exists
+from tickframe.workspace import fresh_dir, path_exists, work_dir
 
 K = list(schemas.MINUTE_KEY)
 MINUTE_TABLES = ("minute_trades", "spreads", "book_imbalance", "rolling_vol_5m", "features_minute")
@@ -129,9 +132,32 @@ def refresh_minute_store(spark: SparkSession, feeds: MarketFeeds, store_dir: str
     return merged
 
 
+def latest_store_version(spark: SparkSession, store_root: str) -> str | None:
+    """The newest complete version folder under ``store_root``, if any."""
+    if not path_exists(spark, store_root):
+        return None
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(store_root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = sorted(
+        st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory() and st.getPath().getName().startswith("v-")
+    )
+    for name in reversed(versions):
+        if path_exists(spark, f"{store_root}/{name}/features_minute/_SUCCESS"):
+            return f"{store_root}/{name}"
+    return None
+
+
 def refresh_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recomputes the minute tables from the loaded tick tables and upserts
-    them into the stored minute tables; returns the stored features_minute."""
-    run = fresh_dir(spark, "minute_store")
-    merged = refresh_minute_store(spark, market_feeds(spark, data_dir), None, run)
+    them into the stored minute tables of this data folder; returns the
+    stored features_minute.
+
+    The store keeps versions: a refresh reads the newest complete version,
+    replaces the minutes it recomputed, keeps all other stored minutes and
+    writes the result as the next version."""
+    store_root = f"{work_dir(spark)}/minute_store/{uuid.uuid5(uuid.NAMESPACE_URL, data_dir.rstrip('/')).hex}"
+    previous = latest_store_version(spark, store_root)
+    version = f"{store_root}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    merged = refresh_minute_store(spark, market_feeds(spark, data_dir), previous, version)
     return spark.read.parquet(merged["features_minute"])
