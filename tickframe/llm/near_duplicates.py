@@ -210,19 +210,27 @@ def _still_open(members: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _links_in_blocks(members: DataFrame, elements: DataFrame) -> DataFrame:
-    """Links of the members outside their band's largest class, from
-    comparisons with all members of the band."""
-    largest = members.groupBy("band", "root").count().groupBy("band").agg(
-        F.max_by("root", F.struct("count", "root")).alias("largest"), (F.sum("count") - F.max("count")).alias("outside")
+    """Links of the members outside their band's largest class.
+
+    They are compared with the members of that class, once however many bands
+    they share, and with those outside it in the same band."""
+    largest = members.groupBy("band", "root").count().groupBy("band").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
+    placed = materialize(members.join(largest, "band").select("band", "text_key", "root", "largest"))
+    outside = placed.where("root <> largest")
+    several = outside.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    among = outside.join(several, "band", "left_semi").selectExpr("unhex(hex(band)) AS target", "text_key")
+    few = outside.selectExpr("largest AS target", "text_key").union(among).distinct()
+    rest = placed.where("root = largest").selectExpr("root AS target", "text_key").union(among).distinct()
+    sides = materialize(few.selectExpr("*", "true AS minor").union(rest.selectExpr("*", "false AS minor")))
+    blocks = sides.groupBy("target").agg(
+        *(F.expr(f"ceil(count_if({side}) / {BLOCK_MEMBERS})").alias(name) for side, name in (("minor", "few"), ("NOT minor", "rest")))
     )
-    placed = members.join(largest, "band").selectExpr(
-        "band", "text_key", "root <> largest AS minor", "abs(xxhash64(text_key, band)) AS draw",
-        f"ceil(outside / {BLOCK_MEMBERS}) AS minor_blocks", f"ceil(n / {BLOCK_MEMBERS}) AS blocks",
+    dealt = sides.join(blocks, "target").selectExpr(
+        "target", "text_key", "minor",
+        "pmod(xxhash64(text_key), if(minor, few, rest)) AS own", "explode(sequence(1, if(minor, rest, few))) AS other",
     )
-    minor = placed.where("minor").selectExpr("band", "text_key", "minor", "draw % minor_blocks AS i", "explode(sequence(0, blocks - 1)) AS j")
-    every = placed.selectExpr("band", "text_key", "false AS minor", "explode(sequence(0, minor_blocks - 1)) AS i", "draw % blocks AS j")
-    rows = minor.union(every).join(elements, "text_key").select("band", "i", "j", "minor", "text_key", "elements")
-    return rows.groupBy("band", "i", "j").applyInArrow(_block_links, "a binary, b binary")
+    rows = dealt.selectExpr("target", "text_key", "minor", "if(minor, own, other - 1) AS i", "if(minor, other - 1, own) AS j")
+    return rows.join(elements, "text_key").groupBy("target", "i", "j").applyInArrow(_block_links, "a binary, b binary")
 
 
 def _block_links(block: pa.Table) -> pa.Table:
@@ -262,9 +270,10 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     rows = materialize(keyed.mapInArrow(_band_batches, f"text_key binary, size long, bands array<long>, doc_id {id_type}"))
 
     texts = rows.groupBy("text_key").agg(F.first("size").alias("size"), F.first("bands").alias("bands"))
-    members = texts.selectExpr("text_key", "size", "explode(bands) AS band", "pmod(xxhash64(text_key), 1000003) / 1000003D AS place")
-    shared = members.groupBy("band").agg(F.count("*").alias("n"), F.min("place").alias("first_place")).where("n > 1")
-    members = materialize(members.join(shared, "band"))
+    members = texts.selectExpr("text_key", "cast(size AS int) AS size", "explode(bands) AS band").repartition("band")
+    place = "pmod(xxhash64(text_key), 1000003) / 1000003D"
+    shared = members.groupBy("band").agg(F.count("*").alias("n"), F.expr(f"min({place})").alias("first_place")).where("n > 1")
+    members = materialize(members.join(shared, "band").selectExpr("*", f"{place} AS place"))
 
     wanted = members.select("text_key").distinct()
     elements = materialize(
