@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.llm import near_duplicates, sequence_packing
+from tickframe.llm import near_duplicates, quality_rules, sequence_packing
 from tickframe.llm.word_ids import tokenizer_file
 
 
@@ -22,3 +22,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in sequences of 4,096 tokens, one row per piece."""
     return sequence_packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it passes the quality rules."""
+    judged = quality_rules.judge_documents(_table(spark, data_dir, "documents"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
+    )
