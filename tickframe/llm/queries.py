@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.llm import near_duplicates, quality_rules, sequence_packing
+from tickframe.llm import bpe_lexicon, near_duplicates, quality_rules, sequence_packing
 from tickframe.llm.word_ids import tokenizer_file
 
 
@@ -30,3 +30,9 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
     )
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of every document's ids and decoded text."""
+    documents = _table(spark, data_dir, "documents")
+    return bpe_lexicon.encode_documents(documents, tokenizer_file("byte_bpe_50k.json"), with_ids=False)

@@ -30,6 +30,17 @@ _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
 
+def is_letter(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII letters."""
+    return _LETTER[data]
+
+
+def is_mark(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII punctuation that no tokenizer here joins with
+    letters or uses in special tokens."""
+    return _MARK[data]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A well-mixed 64-bit hash of each 64-bit value."""
     x = x ^ (x >> np.uint64(30))
@@ -95,7 +106,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, marks_apart: bool = False)
     begins = word.copy()
     begins[1:] &= ~word[:-1]
     if marks_apart:
-        letter, mark = _LETTER[data], _MARK[data]
+        letter, mark = is_letter(data), is_mark(data)
         begins[1:-1] |= (letter[1:] & mark[:-1]) | (mark[1:] & letter[:-1])
     cut = offsets[offsets < len(data)]
     begins[cut] = word[cut]
