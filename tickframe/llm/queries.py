@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.llm import bpe_lexicon, near_duplicates, quality_rules, sequence_packing
+from tickframe.llm import bpe_lexicon, near_duplicates, personal_data, quality_rules, secret_scan, sequence_packing
 from tickframe.llm.word_ids import tokenizer_file
 
 
@@ -36,3 +36,13 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document's ids and decoded text."""
     documents = _table(spark, data_dir, "documents")
     return bpe_lexicon.encode_documents(documents, tokenizer_file("byte_bpe_50k.json"), with_ids=False)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, with examples told from live ones."""
+    return secret_scan.span_digests(secret_scan.scan_documents(_table(spark, data_dir, "documents")))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.scan_documents(_table(spark, data_dir, "documents"))
