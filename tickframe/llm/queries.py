@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.llm import bpe_lexicon, near_duplicates, personal_data, quality_rules, secret_scan, sequence_packing
+from tickframe.llm import (
+    bpe_lexicon,
+    near_duplicates,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    sequence_packing,
+    url_rules,
+)
 from tickframe.llm.word_ids import tokenizer_file
 
 
@@ -46,3 +55,16 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data.scan_documents(_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule and verdict of every page's URL under the example rules."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, url_rules.example_rules(spark)).select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document and whether it is kept."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = quality_classifier.with_scores(documents, quality_classifier.fit_scorer(documents))
+    return scored.selectExpr("row.doc_id", "score", f"score >= {quality_classifier.MIN_SCORE} AS kept")
