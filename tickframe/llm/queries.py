@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickframe.llm import (
     bpe_lexicon,
     near_duplicates,
+    nearest_neighbours,
     personal_data,
     quality_classifier,
     quality_rules,
@@ -68,3 +69,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     scored = quality_classifier.with_scores(documents, quality_classifier.fit_scorer(documents))
     return scored.selectExpr("row.doc_id", "score", f"score >= {quality_classifier.MIN_SCORE} AS kept")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest rows of every hundredth embedding."""
+    embeddings = _table(spark, data_dir, "embeddings")
+    return nearest_neighbours.nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"))
