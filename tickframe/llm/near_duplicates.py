@@ -295,3 +295,15 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     classed = classed.selectExpr("doc_id", "text_key", "coalesce(root, text_key) AS class_key")
     totals = classed.groupBy("class_key").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_rows"))
     return classed.join(totals, "class_key").select("doc_id", "text_key", "class_key", "class_id", "class_rows")
+
+
+def keep_one_per_class(documents: DataFrame) -> DataFrame:
+    """One row of each class of ``documents(doc_id, text, ...)``: the one with
+    the smallest id, then text digest; null ids come last. All columns stay."""
+    row_key = "md5(concat_ws('/', cast(doc_id AS string), hex({})))"
+    classed = near_duplicate_classes(documents)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    kept = classed.groupBy("class_key").agg(F.min_by(F.expr(row_key.format("text_key")), order).alias("row_key"))
+    rows = documents.select(F.struct("*").alias("row"), F.expr(row_key.format("unhex(md5(coalesce(text, '')))")).alias("row_key"))
+    # Repeated rows share a key; one of them is enough.
+    return rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")

@@ -154,9 +154,9 @@ def fit_groups(statistics: DataFrame) -> DataFrame:
 def with_verdict(statistics: DataFrame, groups: DataFrame) -> DataFrame:
     """Adds ``distance`` and ``kept``."""
     judged = _with_distance(_near(_features(statistics), groups, ["lang", "source"]))
-    return judged.withColumn("distance", F.expr("distance / widen")).withColumn(
-        "kept", F.expr(f"NOT base_failed AND coalesce(distance <= {MAX_DISTANCE}, true)")
-    )
+    # One expression over both sides of the join: were it split, Spark would move the first part below and compute the statistics twice.
+    kept = f"if(base_failed, false, coalesce(distance <= {MAX_DISTANCE}, true))"
+    return judged.withColumn("distance", F.expr("distance / widen")).withColumn("kept", F.expr(kept))
 
 
 def judge_documents(documents: DataFrame) -> DataFrame:
