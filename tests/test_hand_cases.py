@@ -203,14 +203,13 @@ def test_receive_time_stamps(spark):
     assert r["recv_unix"] == 1770170400.0
 
 
-def test_bracketed_exact_medians_equal_spark_median(spark, monkeypatch):
+def test_bracketed_exact_medians_equal_spark_median(spark):
     import random
 
     random.seed(7)
     data = [(random.gauss(0, 1), float(random.randint(0, 5)), None if i % 3 else float(i), i if i < 4000 else None)
             for i in range(4001)]
     df = spark.createDataFrame(data, "a double, b double, c double, e long")
-    monkeypatch.setattr(fe, "SINGLE_TASK_MEDIAN_ROWS", 10)
     got = fe.exact_medians(df, ["a", "b", "c", "e"], accuracy=100)
     want = df.selectExpr("median(a) AS a", "median(b) AS b", "median(c) AS c", "median(e) AS e").first().asDict()
     assert got == want

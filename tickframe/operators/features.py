@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions import scalar, windows
@@ -123,64 +123,39 @@ def forward_fill_features(df: DataFrame, cols: Sequence[str] = FEATURE_COLS) ->
     return df.selectExpr(*[f"{windows.forward_fill(c)} AS {c}" if c in wanted else f"`{c}`" for c in df.columns])
 
 
-def _sql_double(v: float) -> str:
-    return f"CAST('{float(v)!r}' AS DOUBLE)"
-
-
-# Up to this many rows, Spark's ``median`` (which keeps a column's distinct
-# values in one task) is used directly; beyond it the bracketed selection.
-SINGLE_TASK_MEDIAN_ROWS = 200_000
-
-
 def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000) -> dict:
     """Exact medians (the mean of the two middle values for an even count) of
-    many columns, without holding any column whole in one task.
-
-    First pass: the count of each column and an approximate bracket around
-    its middle rank. Second pass: the number of values below the bracket and
-    the sorted values inside it, from which the middle values are picked by
-    rank; the bracket holds a few ``n / accuracy`` values. A column whose
-    bracket misses the middle rank (the sketch's error bound exceeded) falls
-    back to Spark's exact ``median``. Inputs of at most
-    ``SINGLE_TASK_MEDIAN_ROWS`` rows use ``median`` directly."""
-    if df.count() <= SINGLE_TASK_MEDIAN_ROWS:
-        return df.selectExpr(*[f"median({c}) AS `{c}`" for c in cols]).first().asDict()
+    many columns.
+
+    A first pass brackets each column's middle rank approximately. A second
+    one counts the values below the bracket together, and those inside it by
+    value, so neither long columns nor repeated values gather in one place;
+    running counts then find the middle."""
     margin = 2.0 / accuracy
     probes = f"array({0.5 - margin!r}D, {0.5 + margin!r}D)"
-    first_exprs = []
-    for i, c in enumerate(cols):
-        first_exprs += [f"count({c}) AS n{i}", f"percentile_approx(CAST({c} AS DOUBLE), {probes}, {accuracy}) AS b{i}"]
-    first = df.selectExpr(*first_exprs).first()
-    medians: dict = {}
-    picks, fallback = [], []
-    for i, c in enumerate(cols):
-        n, bracket = first[f"n{i}"], first[f"b{i}"]
-        if not n:
-            medians[c] = None
-            continue
-        lo, hi = bracket
-        x = f"CAST({c} AS DOUBLE)"
-        inside = f"sort_array(collect_list(CASE WHEN {x} >= {_sql_double(lo)} AND {x} <= {_sql_double(hi)} THEN {x} END))"
-        below = f"count_if({x} < {_sql_double(lo)})"
-        picks.append((c, n, f"{below} AS below{i}", f"{inside} AS band{i}", i))
-    if picks:
-        aggregated = df.selectExpr(*[e for p in picks for e in p[2:4]])
-        chosen = []
-        for c, n, _, _, i in picks:
-            k_lo, k_hi = (n - 1) // 2, n // 2
-            j_lo, j_hi = f"({k_lo} - below{i})", f"({k_hi} - below{i})"
-            ok = f"{j_lo} >= 0 AND {j_hi} < size(band{i})"
-            chosen.append(
-                f"CASE WHEN {ok} THEN band{i}[{j_lo}] + 0.5D * (band{i}[{j_hi}] - band{i}[{j_lo}]) END AS m{i}"
-            )
-        row = aggregated.selectExpr(*chosen).first()
-        for c, _, _, _, i in picks:
-            medians[c] = row[f"m{i}"]
-            if medians[c] is None:
-                fallback.append(c)
-    if fallback:
-        row = df.selectExpr(*[f"median({c}) AS `{c}`" for c in fallback]).first()
-        medians.update(row.asDict())
+    bracket = df.selectExpr(
+        *[e for i, c in enumerate(cols) for e in (f"count({c}) AS n{i}", f"percentile_approx(CAST({c} AS DOUBLE), {probes}, {accuracy}) AS b{i}")]
+    ).first()
+    known = [i for i in range(len(cols)) if bracket[f"n{i}"]]
+    medians = dict.fromkeys(cols)
+    if not known:
+        return medians
+
+    def number(value: float) -> str:
+        return f"CAST('{float(value)!r}' AS DOUBLE)"
+
+    # Values below the bracket count as null, which sorts first; values above it are left out.
+    cells = ", ".join(
+        f"({i} AS i, {(bracket[f'n{i}'] - 1) // 2}L AS low, {bracket[f'n{i}'] // 2}L AS high, "
+        f"CAST({cols[i]} AS DOUBLE) <= {number(bracket[f'b{i}'][1])} AS counted, "
+        f"CASE WHEN {cols[i]} >= {number(bracket[f'b{i}'][0])} THEN CAST({cols[i]} AS DOUBLE) END AS x)"
+        for i in known
+    )
+    counts = df.selectExpr(f"inline(array({cells}))").where("counted").groupBy("i", "low", "high", "x").count()
+    upto = F.sum("count").over(Window.partitionBy("i").orderBy(F.asc_nulls_first("x")))
+    middle = counts.withColumn("upto", upto).where("upto > low AND upto - count <= high")
+    for i, low, high in middle.groupBy("i").agg(F.min("x"), F.max("x")).collect():
+        medians[cols[i]] = low + 0.5 * (high - low)
     return medians
 
 
@@ -213,7 +188,9 @@ def impute_features(df: DataFrame, cols: Sequence[str] = FEATURE_COLS, exact: bo
     leading gap takes a median that includes later rows. The filled panel is
     checkpointed because it is read twice: for the medians and for the output."""
     filled = materialize(forward_fill_features(df, cols))
-    return fill_with_medians(filled, column_medians(filled, cols, exact))
+    holes = filled.selectExpr(*[f"count_if({c} IS NULL) AS {c}" for c in cols]).first()
+    needed = [c for c in cols if holes[c]]
+    return fill_with_medians(filled, column_medians(filled, needed, exact)) if needed else filled
 
 
 def to_matrix(df: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tickframe import schemas
 from tickframe.sources import frames as fr
@@ -57,15 +58,14 @@ def explode_depth_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_feed_tables(frames: DataFrame, out_dir: str, mode: str = "errorifexists") -> dict[str, str]:
     """Decodes ``frames`` into one table per feed under ``out_dir``.
 
-    Candle frames are decoded once and written partitioned by feed, so
-    ``candles/feed=klines1`` and its siblings are the three candle tables."""
+    Candle frames are decoded once and written as one table partitioned by feed."""
     paths = {}
     for layout in fr.DECODERS:
         decoded = fr.decode_layout(frames, layout)
         if layout == "kline":
             decoded.write.mode(mode).partitionBy("feed").parquet(f"{out_dir}/candles")
             for feed in fr.LAYOUT_FEEDS["kline"]:
-                paths[feed] = f"{out_dir}/candles/feed={feed}"
+                paths[feed] = f"{out_dir}/candles"
         else:
             decoded.write.mode(mode).parquet(f"{out_dir}/{layout}")
             paths[layout] = f"{out_dir}/{layout}"
@@ -75,6 +75,10 @@ def write_feed_tables(frames: DataFrame, out_dir: str, mode: str = "errorifexist
 def read_feed_table(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """A decoded feed table written by ``write_feed_tables`` (or the stream capture)."""
     schema = schemas.TYPED[schemas.layout(feed)]
+    if schemas.layout(feed) == "kline":
+        # Read at the root: a feed without candles has no folder, and the root holds the stream's commit log.
+        candles = spark.read.schema(StructType([*schema.fields, StructField("feed", StringType())])).parquet(path)
+        return candles.where(F.col("feed") == feed).drop("feed")
     return spark.read.schema(schema).parquet(path)
 
 

@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tickframe.sources.landing import LOSSLESS_READ, LOSSLESS_WRITE
 from tickframe.schemas import FEATURE_COLS, FEATURE_MATRIX, INDEX_COLS, LABEL_COL
 
 log = logging.getLogger(__name__)
@@ -48,13 +49,13 @@ def export_features(matrix: DataFrame, out_dir: str) -> dict[str, str | None]:
         log.error("Parquet export failed, writing CSV only: %s", err)
         parquet_path = None
     csv_path = f"{out_dir}/features.csv"
-    ordered.write.option("header", True).csv(csv_path)
+    ordered.write.options(**LOSSLESS_WRITE).csv(csv_path)
     return {"parquet": parquet_path, "csv": csv_path}
 
 
 def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
     """The exported CSV read back with the matrix's declared schema."""
-    return spark.read.schema(FEATURE_MATRIX).option("header", True).option("enforceSchema", False).csv(path)
+    return spark.read.schema(FEATURE_MATRIX).options(**LOSSLESS_READ).option("enforceSchema", False).csv(path)
 
 
 def manifest_for(matrix: DataFrame, horizon_seconds: int = 30) -> dict:

@@ -42,9 +42,12 @@ def _kind(path: str) -> str:
 def parse_envelopes(frames: DataFrame) -> DataFrame:
     """Frames that are complete JSON objects with a string ``stream`` and an
     object ``data``. Adds ``stream`` and keeps the parsed envelope for decoding."""
-    parsed = frames.selectExpr("*", "try_parse_json(value) AS _env")
+    # The parser ignores what follows a JSON value. As the first of two array elements the frame must be whole.
+    pair = frames.selectExpr("*", """try_parse_json(concat('[', value, ',"end of frame"]')) AS _pair""")
+    whole = "try_variant_get(_pair, '$[1]', 'string') = 'end of frame' AND try_variant_get(_pair, '$[2]', 'variant') IS NULL"
+    parsed = pair.where(whole).selectExpr("* EXCEPT (_pair)", "try_variant_get(_pair, '$[0]', 'variant') AS _env")
     valid = (
-        f"_env IS NOT NULL AND endswith(rtrim(value), '}}') "
+        f"_env IS NOT NULL "
         f"AND {_kind('$.stream')} = 'STRING' "
         f"AND {_get('$.data', 'struct<_present:string>')} IS NOT NULL"
     )
@@ -87,9 +90,10 @@ def route_frames(envelopes: DataFrame) -> DataFrame:
 
 
 def may_belong_to(feed: str) -> str:
-    """A necessary condition on the raw text for a frame to route to ``feed``."""
+    """A necessary condition on the raw text for a frame to route to ``feed``:
+    it holds the channel marker, or characters written as JSON escapes."""
     marker = {f: m for m, f in CHANNELS}[feed]
-    return f"contains(value, '{marker}')"
+    return f"contains(value, '{marker}') OR contains(value, '\\\\u')"
 
 
 def envelopes_for(frames: DataFrame, feeds: tuple[str, ...]) -> DataFrame:

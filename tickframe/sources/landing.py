@@ -30,6 +30,11 @@ LANDING_FILES = {
 }
 
 
+#: Keep spaces, quotes, line breaks and empty text (apart from null) as they are.
+LOSSLESS_WRITE = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+LOSSLESS_READ = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\u0001null\u0001"}
+
+
 def _text_flags(df: DataFrame) -> DataFrame:
     """Boolean flags back to ``True`` / ``False`` text (text flags are kept as they are)."""
     types = dict(df.dtypes)
@@ -44,7 +49,7 @@ def _text_flags(df: DataFrame) -> DataFrame:
 
 def write_landing(df: DataFrame, path: str, mode: str = "append") -> None:
     """Appends feed rows to a landing CSV with a header, in the feed's column order."""
-    _text_flags(df).write.mode(mode).option("header", True).csv(path)
+    _text_flags(df).write.mode(mode).options(**LOSSLESS_WRITE).csv(path)
 
 
 def write_landing_files(feeds: dict[str, DataFrame], landing_dir: str) -> dict[str, str]:
@@ -66,7 +71,7 @@ def read_landing(spark: SparkSession, path: str, layout: str, typed_flags: bool
     """A landing CSV read by position into the staged types of ``layout``."""
     declared = schemas.STAGED[layout]
     as_text = StructType([StructField(f.name, StringType(), True) for f in declared.fields])
-    raw = spark.read.schema(as_text).option("header", True).option("enforceSchema", True).csv(path)
+    raw = spark.read.schema(as_text).options(**LOSSLESS_READ).option("enforceSchema", True).csv(path)
     cols = []
     for f in declared.fields:
         if f.name in schemas.FLAG_COLUMNS and typed_flags:

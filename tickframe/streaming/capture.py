@@ -22,7 +22,7 @@ def landing_paths(landing_dir: str) -> dict[str, str]:
     paths = {}
     for layout, feeds in fr.LAYOUT_FEEDS.items():
         for feed in feeds:
-            paths[feed] = f"{landing_dir}/candles/feed={feed}" if layout == "kline" else f"{landing_dir}/{layout}"
+            paths[feed] = f"{landing_dir}/candles" if layout == "kline" else f"{landing_dir}/{layout}"
     return paths
 
 

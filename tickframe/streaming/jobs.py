@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickframe import schemas
 from tickframe.operators import minute as m
@@ -34,10 +35,11 @@ def run_incremental(
     """Streams ``source_dir/file_glob`` into an incremental sink at ``folder`` until caught up."""
 
     def prepare(batch: DataFrame) -> DataFrame:
-        rows = flags_to_boolean(batch)
-        return check_depth_side(rows) if layout == "depth" else rows
+        return check_depth_side(batch) if layout == "depth" else batch
 
-    sink = IncrementalMinuteSink(spark, f"{folder}/sink", keys, prepare, metric)
+    # Flags are read after the earliest copy of a key is chosen, as text, like in the batch load.
+    on_flags = None if metric is None else lambda rows: metric(flags_to_boolean(rows))
+    sink = IncrementalMinuteSink(spark, f"{folder}/sink", keys, prepare, on_flags)
     stream = stream_table(spark, source_dir, file_glob, schemas.STAGED[layout], max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(sink)
@@ -88,21 +90,24 @@ def stream_book_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed trade table maintained over the streamed trade feed."""
     sink = _staged_stream(spark, data_dir, "trade", schemas.FEED_KEYS["trade"], None, "stream_dedup_trades")
-    return sink.keyed_table()
+    return flags_to_boolean(sink.keyed_table())
 
 
 def stream_dedup_within_watermark(spark: SparkSession, data_dir: str, delay: str = "10 minutes") -> DataFrame:
-    """Drops repeated trade keys seen within ``delay`` of each other, keeping bounded state.
+    """Drops repeated trade keys that arrive within ``delay`` of each other, keeping bounded state.
 
-    Unlike the keyed table, a copy arriving later than the watermark delay is
-    kept again; in exchange the state holds only keys of the last ``delay``."""
+    The delay counts from when the stream saw a key, so a trade received long
+    ago but never seen passes. A copy arriving after the delay is kept again;
+    in exchange the state holds only keys of the last ``delay``."""
     folder = fresh_dir(spark, "stream_dedup_watermark")
     stream = stream_table(spark, data_dir, "trades.parquet", schemas.STAGED["trade"])
     deduped = (
         flags_to_boolean(stream)
         .selectExpr("*", "timestamp_millis(CAST(recv_unix * 1000D AS BIGINT)) AS recv_time")
-        .withWatermark("recv_time", delay)
+        .withColumn("seen_at", F.current_timestamp())
+        .withWatermark("seen_at", delay)
         .dropDuplicatesWithinWatermark(list(schemas.FEED_KEYS["trade"]))
+        .drop("seen_at")
     )
     query = (
         deduped.writeStream.format("parquet")
