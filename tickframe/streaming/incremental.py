@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators.dedup import earliest_per_key
+from tickframe.operators.ticks import flags_to_boolean
 from tickframe.operators.ticks import with_receive_bucket
 from tickframe.schemas import MINUTE_KEY
 from tickframe.workspace import path_exists
@@ -71,7 +72,7 @@ class IncrementalMinuteSink:
     def keyed_table(self) -> DataFrame:
         """The keyed table: the earliest-received row per key over all batches."""
         log = self._log(self.winners_path)
-        return earliest_per_key(log.drop(*BOOKKEEPING), self.keys)
+        return flags_to_boolean(earliest_per_key(log.drop(*BOOKKEEPING), self.keys))
 
     def minute_table(self) -> DataFrame:
         """The minute table: for every minute, the row of the latest batch that touched it."""
