@@ -166,7 +166,9 @@ def judge_documents(documents: DataFrame) -> DataFrame:
 
 
 def keep_usual_documents(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that pass, with their columns as they were."""
-    statistics = with_statistics(documents)
-    groups = fit_groups(materialize(statistics.drop("row")))
-    return with_verdict(statistics, groups).where("kept").select("row.*")
+    """The rows of ``documents`` that pass, with their columns as they were.
+
+    They are stored with their statistics in between, so that these are
+    computed once for the estimates and the verdicts."""
+    statistics = materialize(with_statistics(documents))
+    return with_verdict(statistics, fit_groups(statistics.drop("row"))).where("kept").select("row.*")
