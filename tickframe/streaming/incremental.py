@@ -30,8 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators.dedup import earliest_per_key
-from tickframe.operators.ticks import flags_to_boolean
-from tickframe.operators.ticks import with_receive_bucket
+from tickframe.operators.ticks import flags_to_boolean, with_receive_bucket
 from tickframe.schemas import MINUTE_KEY
 from tickframe.workspace import path_exists
 
