@@ -1,5 +1,6 @@
 """Streams give the batch result, including after a stop and restart."""
 
+import os
 import tempfile
 
 import pyarrow.parquet as pq
@@ -81,3 +82,19 @@ def test_watermark_dedup_keeps_every_key_and_one_copy_per_batch(spark, small_dir
     assert out.select("symbol", "trade_id").distinct().count() == keys.count()
     assert out.where("symbol IS NOT NULL AND trade_id IS NOT NULL").count() == keys.count()
     assert out.select("symbol", "trade_id").exceptAll(keys).count() == 0
+
+
+def test_empty_input_and_a_first_write_that_failed(spark, small_dir):
+    src = tempfile.mkdtemp(prefix="src-")
+    out = tempfile.mkdtemp(prefix="out-")
+    table = pq.read_table(f"{small_dir}/trades.parquet")
+    pq.write_table(table.slice(0, 0), f"{src}/trades-0.parquet")
+    job = (spark, src, "trades-*.parquet", "trade", schemas.FEED_KEYS["trade"], m.minute_trades)
+    sink = run_incremental(*job, out)
+    assert sink.minute_table().isEmpty() and sink.keyed_table().isEmpty()
+    # What a write that stopped midway leaves behind.
+    out = tempfile.mkdtemp(prefix="out-")
+    os.makedirs(f"{out}/sink/winners/_temporary/0")
+    pq.write_table(table, f"{src}/trades-1.parquet")
+    sink = run_incremental(*job, out)
+    assert_same_rows(spark_result(sink.minute_table()), duckdb_result(small_dir, q.MINUTE_TRADES))

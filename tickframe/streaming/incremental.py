@@ -28,6 +28,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructType
 
 from tickframe.operators.dedup import earliest_per_key
 from tickframe.operators.ticks import flags_to_boolean, with_receive_bucket
@@ -40,9 +41,19 @@ MS_PER_DAY = 86_400_000
 BOOKKEEPING = ("_kb", "_batch", "_bucket")
 
 
+def _extended(schema: StructType, **columns) -> StructType:
+    out = StructType(list(schema.fields))
+    for name, kind in columns.items():
+        out.add(name, kind)
+    return out
+
+
 class IncrementalMinuteSink:
     """``foreachBatch`` target keeping a keyed table and one minute metric table.
 
+    ``schema`` is that of the streamed rows, so that the tables can be read
+    before anything is stored.
+
     ``metric`` maps the keyed rows of some minutes to one row per minute
     keyed by ``(symbol, bucket_ms)``; it must only use rows of the minute
     itself, which holds for every minute metric of this library."""
@@ -52,6 +63,7 @@ class IncrementalMinuteSink:
         spark: SparkSession,
         folder: str,
         keys: Sequence[str],
+        schema: StructType,
         prepare: Callable[[DataFrame], DataFrame] | None = None,
         metric: Callable[[DataFrame], DataFrame] | None = None,
     ):
@@ -62,20 +74,27 @@ class IncrementalMinuteSink:
         self.metric = metric
         self.winners_path = f"{folder}/winners"
         self.minutes_path = f"{folder}/minutes"
+        self.winners_schema = _extended(schema, _bucket=LongType(), _batch=LongType(), _kb=LongType())
+        if metric is not None:
+            minutes = metric(spark.createDataFrame([], schema)).schema
+            self.minutes_schema = _extended(minutes, _present=BooleanType(), _batch=LongType(), _day=LongType())
 
     # Reading -----------------------------------------------------------------
 
-    def _log(self, path: str) -> DataFrame | None:
-        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
+    def _log(self, path: str, schema: StructType) -> DataFrame:
+        """A log's rows; none if it has not been written, or a first write of it failed."""
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def keyed_table(self) -> DataFrame:
         """The keyed table: the earliest-received row per key over all batches."""
-        log = self._log(self.winners_path)
+        log = self._log(self.winners_path, self.winners_schema)
         return flags_to_boolean(earliest_per_key(log.drop(*BOOKKEEPING), self.keys))
 
     def minute_table(self) -> DataFrame:
         """The minute table: for every minute, the row of the latest batch that touched it."""
-        log = self._log(self.minutes_path).drop("_day")
+        log = self._log(self.minutes_path, self.minutes_schema).drop("_day")
         cols = [c for c in log.columns if c not in K + ["_batch"]]
         latest = log.groupBy(*K).agg(
             F.expr("max_by(struct(" + ", ".join(f"`{c}`" for c in cols) + "), _batch) AS r")
@@ -97,12 +116,13 @@ class IncrementalMinuteSink:
 
     def _apply(self, rows: DataFrame, batch_id: int) -> None:
         columns = rows.columns
-        log = self._log(self.winners_path)
+        first = not path_exists(self.spark, self.winners_path)
         keyed = rows.selectExpr("*", f"{self._key_bucket()} AS _kb")
-        if log is None:
+        if first:
             changed, displaced = keyed, None
         else:
             # Earlier batches' candidates for this batch's keys; the key bucket prunes partitions.
+            log = self._log(self.winners_path, self.winners_schema)
             seen = log.where(f"_batch < {batch_id}").join(keyed.select(*self.keys, "_kb"), self.keys + ["_kb"], "left_semi")
             previous = earliest_per_key(seen.select(*columns), self.keys)
             order = ["recv_unix", "recv_iso"] + [c for c in columns if c not in self.keys + ["recv_unix", "recv_iso"]]
@@ -119,7 +139,7 @@ class IncrementalMinuteSink:
         stamped.selectExpr("*", f"{batch_id}L AS _batch").write.mode("append").partitionBy("_kb").parquet(self.winners_path)
         if self.metric is None:
             return
-        if log is None and self._log(self.minutes_path) is None:
+        if first:
             # Nothing stored before this batch: its own rows are all there is.
             self._write_minutes(self.metric(rows), None, batch_id)
         else:
@@ -135,7 +155,7 @@ class IncrementalMinuteSink:
         out.write.mode("append").partitionBy("_day").parquet(self.minutes_path)
 
     def _refresh_minutes(self, batch_id: int, columns: list[str], displaced: DataFrame | None) -> None:
-        log = self.spark.read.parquet(self.winners_path)
+        log = self._log(self.winners_path, self.winners_schema)
         # This batch's candidates (including any left by an earlier attempt of
         # it) and the rows they displaced decide which minutes change.
         touched = log.where(f"_batch = {batch_id}").selectExpr("symbol", "_bucket AS bucket_ms")

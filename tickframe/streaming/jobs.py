@@ -39,8 +39,9 @@ def run_incremental(
 
     # Flags are read after the earliest copy of a key is chosen, as text, like in the batch load.
     on_flags = None if metric is None else lambda rows: metric(flags_to_boolean(rows))
-    sink = IncrementalMinuteSink(spark, f"{folder}/sink", keys, prepare, on_flags)
-    stream = stream_table(spark, source_dir, file_glob, schemas.STAGED[layout], max_files_per_trigger)
+    schema = schemas.STAGED[layout]
+    sink = IncrementalMinuteSink(spark, f"{folder}/sink", keys, schema, prepare, on_flags)
+    stream = stream_table(spark, source_dir, file_glob, schema, max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{folder}/checkpoint")
