@@ -1,6 +1,9 @@
 """The direction classifier beats the majority class on held-out later minutes."""
 
-from tickframe.plans.model import train_direction_classifier
+from pyspark.sql import functions as F
+
+from tickframe.plans.features import feature_matrix
+from tickframe.plans.model import predict_directions, train_direction_classifier, train_direction_model
 
 
 def test_held_out_accuracy_beats_majority_class(spark, medium_dir):
@@ -13,3 +16,12 @@ def test_held_out_accuracy_beats_majority_class(spark, medium_dir):
     assert accuracy > majority
     probs = scored.selectExpr("abs(p_down + p_flat + p_up - 1) AS err").agg({"err": "max"}).first()[0]
     assert probs < 1e-9
+
+
+def test_features_without_values_and_absent_directions(spark, medium_dir):
+    matrix = feature_matrix(spark, medium_dir).where("direction_next_30s < 1")
+    matrix = matrix.withColumn("d_imb_1m", F.lit(None).cast("double")).checkpoint()
+    model, cutoff = train_direction_model(matrix)
+    scored = predict_directions(model, matrix, cutoff)
+    assert scored.count() == matrix.count()
+    assert scored.where("p_up <> 0 OR abs(p_down + p_flat - 1) > 1e-9").isEmpty()

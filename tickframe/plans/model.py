@@ -18,8 +18,6 @@ from tickframe.plans.pipeline import matrix_from_feeds
 from tickframe.schemas import FEATURE_COLS, LABEL_COL
 from tickframe.workspace import materialize
 
-CLASSES = (-1, 0, 1)
-
 
 def time_cutoff(matrix: DataFrame, train_share: float) -> int:
     """The minute before which ``train_share`` of the rows fall (approximate quantile)."""
@@ -27,18 +25,23 @@ def time_cutoff(matrix: DataFrame, train_share: float) -> int:
 
 
 def train_direction_model(matrix: DataFrame, train_share: float = 0.8, reg_param: float = 0.01):
-    """Fits the pipeline on the earlier minutes; returns (model, cutoff)."""
+    """Fits the pipeline on the earlier minutes; returns (model, cutoff).
+
+    Features without any value in those minutes are left out."""
     cutoff = time_cutoff(matrix, train_share)
-    labelled = matrix.selectExpr("*", f"CAST({LABEL_COL} + 1 AS DOUBLE) AS label")
-    assembler = VectorAssembler(inputCols=list(FEATURE_COLS), outputCol="raw_features", handleInvalid="keep")
+    labelled = matrix.selectExpr("*", f"CAST({LABEL_COL} + 1 AS DOUBLE) AS label").where(f"bucket_ms < {cutoff}")
+    known = labelled.selectExpr(*[f"count({c}) AS {c}" for c in FEATURE_COLS]).first()
+    assembler = VectorAssembler(inputCols=[c for c in FEATURE_COLS if known[c]], outputCol="raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(family="multinomial", regParam=reg_param, maxIter=100, featuresCol="features", labelCol="label")
-    model = Pipeline(stages=[assembler, scaler, lr]).fit(labelled.where(f"bucket_ms < {cutoff}"))
+    model = Pipeline(stages=[assembler, scaler, lr]).fit(labelled)
     return model, cutoff
 
 
 def predict_directions(model, matrix: DataFrame, cutoff: int) -> DataFrame:
-    """Per minute: the label, the predicted direction, class probabilities and the split."""
+    """Per minute: the label, the predicted direction, class probabilities and the split.
+
+    A direction that no training minute had gets probability 0."""
     scored = model.transform(matrix.selectExpr("*", f"CAST({LABEL_COL} + 1 AS DOUBLE) AS label"))
     scored = scored.withColumn("p", vector_to_array("probability"))
     return scored.selectExpr(
@@ -46,9 +49,9 @@ def predict_directions(model, matrix: DataFrame, cutoff: int) -> DataFrame:
         "bucket_ms",
         LABEL_COL,
         "CAST(prediction - 1 AS TINYINT) AS predicted_direction",
-        "p[0] AS p_down",
-        "p[1] AS p_flat",
-        "p[2] AS p_up",
+        "coalesce(get(p, 0), 0D) AS p_down",
+        "coalesce(get(p, 1), 0D) AS p_flat",
+        "coalesce(get(p, 2), 0D) AS p_up",
         f"CASE WHEN bucket_ms < {cutoff} THEN 'train' ELSE 'test' END AS split",
     )
 
