@@ -40,6 +40,8 @@ BANDS = 32
 BAND_ROWS = 6
 #: Members of a band on each side of a block of comparisons.
 BLOCK_MEMBERS = 256
+#: Links in a partition of the search for classes; a few links aren't spread over many small files.
+PARTITION_LINKS = 1 << 20
 #: Distinct elements whose overlap is counted at a time.
 BLOCK_ELEMENTS = 1 << 14
 
@@ -156,6 +158,12 @@ def _element_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             )
 
 
+def _points_at_roots(edges: DataFrame) -> bool:
+    """Whether every node ``a`` has one edge, to a node ``b`` that has none of its own."""
+    ends = edges.selectExpr("a AS node", "1 AS up", "0 AS down").union(edges.selectExpr("b", "0", "1"))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").count() == 0
+
+
 def linked_classes(links: DataFrame) -> DataFrame:
     """Connected components of ``links(a, b)`` as ``(node, root)``: every node
     that has a link, with the smallest node of its component.
@@ -164,17 +172,17 @@ def linked_classes(links: DataFrame) -> DataFrame:
     every node points at its root; each needs one minimum per node, so no
     component is gathered in one place."""
     edges = materialize(links.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").where("a <> b").distinct())
-    while True:
+    # No step adds links.
+    partitions = edges.count() // PARTITION_LINKS + 1
+    edges = edges.coalesce(partitions)
+    while not _points_at_roots(edges):
         both = edges.union(edges.selectExpr("b", "a"))
         lowest = both.groupBy("a").agg(F.min("b").alias("m")).selectExpr("a", "least(a, m) AS m")
         large = both.where("b > a").join(lowest, "a").selectExpr("b AS a", "m AS b")
-        large = materialize(large.where("a <> b").distinct())
+        large = materialize(large.where("a <> b").distinct().coalesce(partitions))
         lowest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(lowest, "a").selectExpr("b AS a", "m AS b").union(lowest)
-        after = materialize(small.where("a <> b").distinct())
-        if after.count() == edges.count() and after.exceptAll(edges).isEmpty():
-            break
-        edges = after
+        edges = materialize(small.where("a <> b").distinct().coalesce(partitions))
     return edges.selectExpr("a AS node", "b AS root").union(edges.selectExpr("b", "b").distinct())
 
 
@@ -284,11 +292,8 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     )
 
     members = members.withColumn("root", F.col("text_key"))
-    classes = members.selectExpr("text_key AS node", "root").limit(0)
-    for leads in ("place = first_place OR place <= 1 / n", "place > 1 / n AND place <= 4 / n"):
-        found = materialize(_verified(_led_pairs(members, leads), elements))
-        classes = linked_classes(found.union(classes))
-        members = _still_open(members, classes)
+    classes = linked_classes(_verified(_led_pairs(members, "place = first_place OR place <= 1 / n"), elements))
+    members = _still_open(members, classes)
     classes = linked_classes(_links_in_blocks(members, elements).union(classes))
 
     classed = rows.select("doc_id", "text_key").join(classes.selectExpr("node AS text_key", "root"), "text_key", "left")
