@@ -34,7 +34,7 @@ def with_masked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs the texts into training sequences, one row per piece."""
+    """Packs the texts into training sequences, one row per piece with its token ids."""
     return sequence_packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 

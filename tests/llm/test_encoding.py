@@ -32,6 +32,7 @@ def test_ids_equal_the_librarys(spark, texts):
         text = "null id" if row.doc_id is None else TEXTS[row.doc_id] or ""
         ids = tokenizer.encode(text, add_special_tokens=False).ids
         assert row.ids == ids and row.n_tokens == len(ids)
+        assert row.decoded == tokenizer.decode(ids, skip_special_tokens=False)
         assert row.ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(tokenizer.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
@@ -46,7 +47,9 @@ def test_transducer_knows_its_words_only():
 
 def test_pieces_cover_all_ids_and_sequences_have_no_gaps(spark, texts):
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
-    rows = sequence_packing.pack_documents(texts.where("doc_id > 0"), tokenizer_file("word_bpe_49k.json")).collect()
+    packed = sequence_packing.pack_documents(texts.where("doc_id > 0"), tokenizer_file("word_bpe_49k.json")).cache()
+    rows = packed.collect()
+    sums = {(r.doc_id, r.start): r.ids_crc32 for r in sequence_packing.with_id_checksums(packed).collect()}
     pieces, sequences = defaultdict(list), defaultdict(list)
     for row in rows:
         pieces[row.doc_id].append(row)
@@ -56,7 +59,8 @@ def test_pieces_cover_all_ids_and_sequences_have_no_gaps(spark, texts):
         at = 0
         for piece in sorted(pieces[doc_id], key=lambda r: r.start):
             assert piece.start == at and piece.doc_tokens == len(ids)
-            assert piece.ids_crc32 == zlib.crc32(ids[at : at + piece.length].tobytes())
+            assert piece.ids == ids[at : at + piece.length].tolist()
+            assert sums[doc_id, at] == zlib.crc32(ids[at : at + piece.length].tobytes())
             at += piece.length
         assert at == len(ids)
     for members in sequences.values():

@@ -279,7 +279,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, with_ids: bool =
 
     Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the ids as
     little-endian 32-bit integers), ``decoded_sha256`` (of the decoded text)
-    and, with ``with_ids``, the ``ids``."""
+    and, with ``with_ids``, the ``ids`` and the ``decoded`` text."""
     tokenizer_json = read_text(tokenizer_path)
     file_name = share_array(documents.sparkSession, build_lexicon(documents, tokenizer_json).array, "lexicon")
 
@@ -303,9 +303,10 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, with_ids: bool =
                 columns = [batch.column(0).slice(row, len(offsets) - 1), pa.array(np.diff(cuts)), *digests]
                 if with_ids:
                     columns.append(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids.astype(np.int32))))
+                    columns.append(pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(decoded)))
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
-    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] + ["ids"] * with_ids
+    schema = f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>, decoded string" * with_ids
+    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] + ["ids", "decoded"] * with_ids
     return documents.select("doc_id", "text").mapInArrow(encode, schema)

@@ -30,8 +30,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in sequences of 4,096 tokens, one row per piece."""
-    return sequence_packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    """All documents in sequences of 4,096 tokens, one row per piece, with
+    checksums of the ids."""
+    packed = sequence_packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return sequence_packing.with_id_checksums(packed)
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ doesn't wait for its dearest member.
 Documents are encoded once. A document longer than a sequence is cut into full
 sequences and a rest; all other documents stay whole. Pieces are dealt at
 random to packing groups of bounded size, so a group fits one task however
-large the corpus is.
+large the corpus is. Groups are packed by the pieces' lengths alone, and the
+token ids join their places afterwards.
 
 A null text is an empty one and has only the end token. Repeated rows and
 null or repeated ids are packed like any other."""
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.text_bytes import text_blocks, word_spans
 from tickframe.llm.word_ids import WordIds, library_encoder, read_text
-from tickframe.workspace import materialize
+from tickframe.workspace import fresh_dir, save_and_reload
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 2
@@ -112,25 +113,26 @@ def _piece_batches(tokenizer_json: str, capacity: int, end_token: int):
         from tokenizers import Tokenizer
 
         word_ids = WordIds(library_encoder(Tokenizer.from_str(tokenizer_json)))
-        deal = np.random.default_rng(TaskContext.get().partitionId())
+        task = TaskContext.get().partitionId()
+        deal, n_before = np.random.default_rng(task), task << 40
         for batch in batches:
             for row, data, offsets in text_blocks(batch.column(1)):
                 ids, lengths, before = lower_case_word_ids(data, offsets, word_ids)
                 cuts = np.concatenate([[0], np.cumsum(lengths)])[before]
-                ids = np.insert(ids, cuts[1:], end_token).astype("<u4")
+                ids = np.insert(ids, cuts[1:], end_token).astype(np.int32)
                 cuts += np.arange(len(cuts))
                 tokens = np.diff(cuts)
                 n_pieces = -(-tokens // capacity)
                 text = np.repeat(np.arange(len(tokens)), n_pieces)
                 start = (np.arange(len(text)) - np.repeat(np.cumsum(n_pieces) - n_pieces, n_pieces)) * capacity
                 length = np.minimum(capacity, tokens[text] - start)
-                first, raw = (cuts[text] + start) * 4, memoryview(ids).cast("B")
-                sums = [zlib.crc32(raw[a : a + b]) for a, b in zip(first.tolist(), (length * 4).tolist())]
+                ends = np.concatenate([[0], np.cumsum(length)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(text + row)), pa.array(start), pa.array(length), pa.array(sums, pa.int64()),
-                     pa.array(tokens[text]), pa.array(deal.random(len(text)))],
-                    names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "draw"],
+                    [pa.array(np.arange(len(text)) + n_before), batch.column(0).take(pa.array(text + row)), pa.array(start), pa.array(length),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)), pa.array(tokens[text]), pa.array(deal.random(len(text)))],
+                    names=["piece", "doc_id", "start", "length", "ids", "doc_tokens", "draw"],
                 )
+                n_before += len(text)
 
     return pieces
 
@@ -141,24 +143,40 @@ def pack_documents(
     """Packs ``documents(doc_id, text)``.
 
     Returns one row per piece: ``doc_id``, ``start`` and ``length`` in the
-    document's ids, ``ids_crc32`` of those ids as little-endian 32-bit
-    integers, ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.
-    Each document's ids end with ``end_token``."""
+    document's ids, those ``ids``, ``doc_tokens``, ``sequence_id`` and
+    ``offset`` in the sequence. Each document's ids end with ``end_token``. The
+    ids of a sequence's pieces, by ``offset``, are the training sequence."""
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    pieces = materialize(
-        documents.select("doc_id", "text").mapInArrow(
-            _piece_batches(read_text(tokenizer_path), capacity, end_token),
-            f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, draw double",
-        )
+    encoded = documents.select("doc_id", "text").mapInArrow(
+        _piece_batches(read_text(tokenizer_path), capacity, end_token),
+        f"piece long, doc_id {id_type}, start long, length long, ids array<int>, doc_tokens long, draw double",
     )
+    # Parquet, so that packing reads the lengths without the ids.
+    pieces = save_and_reload(encoded, fresh_dir(documents.sparkSession, "pieces"))
     groups = -(-pieces.count() // GROUP_PIECES)
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["length", "draw"], ascending=[False, True], ignore_index=True)
         sequence, offset = assign_sequences(group["length"].to_numpy(), capacity)
-        return group.assign(sequence_id=(group["packing_group"].to_numpy(np.int64) << 32) + sequence, offset=offset)[columns]
+        return group.assign(sequence_id=(group["packing_group"].to_numpy(np.int64) << 32) + sequence, offset=offset)[["piece", "sequence_id", "offset"]]
 
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-    schema = f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    dealt = pieces.withColumn("packing_group", F.floor(F.col("draw") * groups))
-    return dealt.groupBy("packing_group").applyInPandas(pack, schema)
+    dealt = pieces.select("piece", "length", "draw", F.floor(F.col("draw") * groups).alias("packing_group"))
+    places = dealt.groupBy("packing_group").applyInPandas(pack, "piece long, sequence_id long, offset long")
+    return pieces.join(places, "piece").select("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
+
+
+def with_id_checksums(packed: DataFrame) -> DataFrame:
+    """``packed`` with ``ids_crc32``, the checksum of the ids as little-endian
+    32-bit integers, in place of ``ids``."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            raw, at = memoryview(ids.values.to_numpy().astype("<i4", copy=False)).cast("B"), (ids.offsets.to_numpy() * 4).tolist()
+            sums = pa.array([zlib.crc32(raw[a:b]) for a, b in zip(at, at[1:])], pa.int64())
+            columns = [sums if c == "ids" else batch.column(c) for c in batch.schema.names]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    names = ["ids_crc32" if c == "ids" else c for c in packed.columns]
+    types = ["long" if c == "ids" else packed.schema[c].dataType.simpleString() for c in packed.columns]
+    return packed.mapInArrow(add, ", ".join(f"{c} {t}" for c, t in zip(names, types)))
