@@ -61,6 +61,16 @@ def test_most_nearest_neighbours_are_found(spark, data_dir):
     assert found >= 0.9 * len(rows) and len(rows) == 10 * sum(ids % 100 == 0)
 
 
+def test_neighbours_in_tight_groups_are_found(spark):
+    random = np.random.default_rng(11)
+    vectors = (np.repeat(random.normal(size=(60, 16)), 50, axis=0) + random.normal(scale=0.01, size=(3000, 16))).astype(np.float32)
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(3000), "embedding": vectors.tolist()}), "vec_id long, embedding array<float>")
+    rows = nearest_neighbours.nearest_neighbours(table, table.where("vec_id % 50 = 0")).toPandas()
+    best = {q: np.argsort(((vectors - vectors[q]) ** 2).sum(axis=1), kind="stable")[1:11] for q in range(0, 3000, 50)}
+    found = sum(v in best[q] for q, v in zip(rows["query_id"], rows["vec_id"]))
+    assert found >= 0.95 * 600, found
+
+
 def test_odd_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, None), (4, [0.0, 0.0]), (5, [float("nan"), 1.0]), (6, [None, 1.0]), (None, [1.0, 1.0]), (1, [1.0, 0.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")

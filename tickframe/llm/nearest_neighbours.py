@@ -3,9 +3,10 @@
 *Building (NN-descent).* Vectors start with neighbours from small blocks around
 common pivots. Then, turn by turn, the neighbours of each vector are introduced
 to each other, and every vector keeps the nearest it has met, until few
-improve. *Searching.* From the pivots nearest to it, each query walks the graph:
-the neighbours of the nearest vectors found so far are measured, until none of
-them is new.
+improve. *Searching.* From its own place and the pivots nearest to it, each
+query walks the graph: the neighbours of the nearest vectors found so far are
+measured, until none of them is new. Its own place matters in tight groups,
+whose edges all stay inside, so that no pivot elsewhere leads to them.
 
 Equal vectors are one node, however many rows share them. Rows whose vector is
 null or zero, holds null or non-finite numbers, or isn't of the most common
@@ -137,7 +138,7 @@ def build_graph(nodes: DataFrame) -> DataFrame:
 
 def search_graph(queries: DataFrame, nodes: DataFrame, edges: DataFrame, pivot_nodes: DataFrame) -> DataFrame:
     """Up to ``BEAM`` near nodes ``(query, node, distance)`` of every one of
-    ``queries(query, vector, pivots)``; distances are squared."""
+    ``queries(query, node, vector, pivots)``; distances are squared."""
     lists = edges.groupBy("a").agg(F.collect_list("b").alias("near")).withColumnRenamed("a", "node")
     # The graph's edges are walked both ways: the nearest of those that have a node as neighbour belong to its list.
     backward = _first_per(edges.selectExpr("b AS node", "a AS near", "distance"), "node", ["distance", "near"], NEIGHBOURS)
@@ -151,7 +152,7 @@ def search_graph(queries: DataFrame, nodes: DataFrame, edges: DataFrame, pivot_n
         )
 
     entries = queries.select("query", F.explode("pivots").alias("pivot")).join(pivot_nodes, "pivot").select("query", "node")
-    beam = materialize(measured(entries))
+    beam = materialize(measured(entries.union(queries.select("query", "node")).distinct()))
     for _ in range(MAX_STEPS):
         step = beam.where("fresh").join(lists, "node").select("query", F.explode("near").alias("node")).distinct()
         step = step.join(beam.select("query", "node"), ["query", "node"], "left_anti")
@@ -184,7 +185,7 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, count: int = 10) ->
     members = rows.join(nodes.selectExpr("node", "vector AS embedding"), "embedding").select("node", "vec_id").distinct()
     members = materialize(_first_per(members, "node", ["vec_id"], count + 1).select("node", "vec_id"))
     asked = valid_vectors(table).join(queries.select("vec_id").distinct(), "vec_id", "left_semi").selectExpr("vec_id AS query", "embedding AS vector")
-    asked = asked.dropDuplicates(["query"]).join(nodes.select("vector", "pivots"), "vector").select("query", "vector", "pivots")
+    asked = asked.dropDuplicates(["query"]).join(nodes, "vector").select("query", "node", "vector", "pivots")
     found = search_graph(materialize(asked), nodes, edges, pivot_nodes).join(members, "node").where("vec_id <> query")
     best = _first_per(found.groupBy("query", "vec_id").agg(F.min("distance").alias("distance")), "query", ["distance", "vec_id"], count)
     return best.selectExpr("query AS query_id", "place AS rank", "vec_id", "sqrt(distance) AS score")
