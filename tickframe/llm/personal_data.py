@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 #: In the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone", "login", "account")
 N_BASE = 4
-#: Words before an account number; they count in lower case, capitals and with a capital.
+#: Words before an account number, in any case.
 ACCOUNT_CUES = ("account", "acct", "iban", "passport", "customer id", "konto", "cuenta", "compte")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -30,7 +30,7 @@ _DIGITS = re.compile(r"[0-9]+")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[A-Za-z0-9._%+-]+:[^\s/@:]+(?=@)")
-_ACCOUNT = re.compile(r"(?:\x20?(?:no\.?|number|nr\.?))?\x20?[:#]?\x20?([A-Z]{0,4}[0-9](?:[\x20-]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
+_ACCOUNT = re.compile(r"(?:\x20?(?i:no\.?|number|nr\.?))?\x20?[:#]?\x20?([A-Z]{0,4}[0-9](?:[\x20-]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -51,8 +51,7 @@ def anchor_automaton():
         for word in words:
             automaton.add_word(word, (sort, len(word)))
     for cue in ACCOUNT_CUES:
-        for word in {cue, cue.upper(), cue.capitalize()}:
-            automaton.add_word(word, ("cue", len(word)))
+        automaton.add_word(cue, ("cue", len(cue)))
     automaton.make_automaton()
     return automaton
 
@@ -63,7 +62,8 @@ def find_spans(text: str, anchors: Callable) -> list[tuple[int, int, int]]:
     found = []
     #: Where the last match of each kind ended, valid or not; matches don't overlap.
     email_end = card_end = phone_end = ip_end = 0
-    for last, (sort, length) in anchors(text):
+    # Only ASCII letters are lowered, as others could change the text's length.
+    for last, (sort, length) in anchors(text.encode().lower().decode()):
         at = last + 1 - length
         if sort == "digit":
             if at >= ip_end:
