@@ -119,3 +119,13 @@ def test_replies_are_linked_through_nested_quotes(spark):
     assert got == {
         1: (1, None, 0, first), 2: (1, 1, 1, second), 3: (1, 2, 2, "in front of the station"), 4: (4, None, 0, "not from this list"), 5: (5, None, 0, ""),
     }
+
+
+def test_short_repeated_and_deeper_quotes_are_linked(spark):
+    rows = [
+        (1, "Hi.\nLunch?"), (2, "> Hi.\n> Lunch?\nThanks, that works"), (3, "Dinner on friday?"), (4, "> Dinner on friday?\nThanks, that works"),
+        (5, "> Thanks, that works\nSee you"), (6, ">> Dinner on friday?\n> a message that is lost\nMe too"), (7, "> Lunch?\nNo\n> Hi.\nHi."), (8, "> Hi.\n> Lunch?\nWhere?"),
+    ]
+    messages = spark.createDataFrame([("list", i, i, "user", t) for i, t in rows], "mailbox string, message_id long, sent long, role string, text string")
+    got = {r.message_id: (r.conversation_id, r.parent_id, r.turn) for r in quoted_threads.link_replies(messages).collect()}
+    assert got == {1: (1, None, 0), 2: (1, 1, 1), 3: (3, None, 0), 4: (3, 3, 1), 5: (3, 4, 2), 6: (3, 3, 1), 7: (1, 1, 1), 8: (1, 1, 1)}

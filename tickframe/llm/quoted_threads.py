@@ -1,14 +1,16 @@
 """Conversations from messages that quote each other.
 
 Mail replies repeat what they answer behind ``>`` marks, one per level. Each
-line is parsed into its quote level and text. A message's own lines are hashed
-(white space and case aside), and the earliest message of a mailbox that wrote
-a line is its origin. A reply answers the message that is the origin of most of
-its first-level quotes. Following the answers up to the first message gives the
-conversation and a message's turn in it; quotes are left out of the text.
-
-Quotes of the same line by any number of messages meet only that line's single
-origin. Null texts are empty messages without quotes; a message that quotes
+line is parsed into its quote level and text. Whole passages and single lines
+are hashed (white space and case aside), and the origin of a quoted one is the
+latest earlier message of the mailbox that wrote it. A reply answers the message
+that is the origin of most of its first-level quotes, by length; a whole passage
+outweighs its lines. Where no first-level quote has an origin, deeper ones count.
+Following the answers up to the first message gives the conversation and a
+message's turn in it; quotes are left out of the text.
+
+Each quote meets only its single origin, found in sorted order, however many
+messages wrote or quoted the same. Null texts are empty messages without quotes; a message that quotes
 nothing known starts a conversation. Rows without ``message_id`` are left out,
 and of rows with the same mailbox and id the first by time and text counts. A
 null mailbox is one of its own. Loops can't arise, as answers go back in time,
@@ -16,27 +18,58 @@ then id."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.workspace import materialize
 
-#: Shorter lines, such as greetings, say nothing about their origin.
-MIN_LINE_CHARS = 12
-
 _MARKS = r"^\\s*(?:>\\s?)*"
 _ATTRIBUTION = r"^(?:On|Am|Le|El)\\s.{0,200}(?:wrote|schrieb|écrit|escribió)\\s?:\\s*$"
 
 
 def parsed_lines(messages: DataFrame) -> DataFrame:
-    """Adds ``lines``: the quote level, text and hash of every line."""
+    """Adds ``lines``: the quote level and text of every line."""
     line = f"""named_struct(
         'level', length(regexp_replace(regexp_extract(x, '{_MARKS}', 0), '[^>]', '')),
-        'text', regexp_replace(x, '{_MARKS}', ''),
-        'hash', md5(lower(trim(regexp_replace(regexp_replace(x, '{_MARKS}', ''), '\\\\s+', ' ')))))"""
+        'text', regexp_replace(x, '{_MARKS}', ''))"""
     return messages.withColumn("lines", F.expr(f"transform(split(coalesce(text, ''), '\\n'), x -> {line})"))
 
 
+def passages(parsed: DataFrame) -> DataFrame:
+    """The ``level``, ``hash`` and ``length`` of all that a message may be quoted
+    by: each line, each run of lines of one level, and all lines of a level, which
+    answers between them may have parted."""
+    plain = "lower(trim(regexp_replace(l.text, '\\\\s+', ' ')))"
+    said = f"filter(transform(lines, l -> struct(l.level, if(l.text RLIKE '{_ATTRIBUTION}', '', {plain}) AS text)), l -> l.text <> '')"
+    joined = "array_join(transform({}, l -> l.text), '\\n')"
+    starts = "filter(transform(said, (l, i) -> if(l.level <=> get(said, i - 1).level, 0, i + 1)), i -> i > 0)"
+    runs = f"transform(starts, (s, k) -> struct(said[s - 1].level, {joined.format('slice(said, s, coalesce(get(starts, k + 1), size(said) + 1) - s)')} AS text))"
+    levels = f"transform(array_distinct(said.level), v -> struct(v AS level, {joined.format('filter(said, l -> l.level = v)')} AS text))"
+    rows = parsed.selectExpr("box", "message_id", "sent", f"{said} AS said").selectExpr("*", f"{starts} AS starts")
+    every = rows.select("box", "message_id", "sent", F.explode(F.expr(f"array_distinct(concat(said, {runs}, {levels}))")).alias("p"))
+    return every.selectExpr("box", "message_id", "sent", "p.level", "unhex(md5(p.text)) AS hash", "length(p.text) AS length")
+
+
+def quote_origins(written: DataFrame) -> DataFrame:
+    """The quotes among ``passages`` with their ``origin``, the time and id of the
+    latest earlier message that wrote the same.
+
+    Rows are sorted over all tasks; a passage that fills several tasks takes its
+    origin from its own part or else from the parts before."""
+    # A message's quotes come before its own words, so it is no origin of itself.
+    order = ["sent", "message_id", "own"]
+    placed = written.withColumn("own", F.expr("level = 0")).repartitionByRange("box", "hash", *order)
+    placed = materialize(placed.withColumn("part", F.spark_partition_id()))
+    author = F.expr("if(own, struct(sent, message_id), NULL)")
+    before = (Window.unboundedPreceding, -1)
+    here = F.last(author, ignorenulls=True).over(Window.partitionBy("box", "hash", "part").orderBy(*order).rowsBetween(*before))
+    parts = placed.groupBy("box", "hash", "part").agg(F.max(author).alias("latest"), F.max(F.expr("NOT own")).alias("quoted"))
+    earlier = F.last("latest", ignorenulls=True).over(Window.partitionBy("box", "hash").orderBy("part").rowsBetween(*before))
+    parts = parts.withColumn("earlier", earlier).where("quoted AND earlier IS NOT NULL").select("box", "hash", "part", "earlier")
+    quotes = placed.withColumn("here", here).where("NOT own").join(parts, ["box", "hash", "part"], "left")
+    return quotes.withColumn("origin", F.coalesce("here", "earlier")).where("origin IS NOT NULL")
+
+
 def link_replies(messages: DataFrame) -> DataFrame:
     """Links ``messages(mailbox, message_id, sent, role, text)``.
 
@@ -46,12 +79,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
     known = messages.where("message_id IS NOT NULL").selectExpr("coalesce(cast(mailbox AS string), '') AS box", "*")
     first = known.groupBy("box", "message_id").agg(F.min(F.struct("sent", "text", "role", "mailbox")).alias("m")).select("box", "message_id", "m.*")
     parsed = materialize(parsed_lines(first).drop("text"))
-    lines = parsed.select("box", "message_id", "sent", F.explode("lines").alias("line")).where(f"length(line.text) >= {MIN_LINE_CHARS}")
-    place = F.struct("sent", "message_id")
-    origins = lines.where("line.level = 0").groupBy("box", "line.hash").agg(F.min(place).alias("origin"))
-    quotes = lines.where("line.level = 1").select("box", "message_id", "sent", "line.hash").distinct()
-    votes = quotes.join(origins, ["box", "hash"]).where("origin < struct(sent, message_id)").groupBy("box", "message_id", "origin").count()
-    answers = votes.groupBy("box", "message_id").agg(F.max(F.struct("count", "origin")).getField("origin").getField("message_id").alias("parent_id"))
+    votes = quote_origins(passages(parsed)).groupBy("box", "message_id", "level", "origin").agg(F.sum("length").alias("votes"))
+    best = F.max(F.struct(-F.col("level"), "votes", "origin"))
+    answers = votes.groupBy("box", "message_id").agg(best.getField("origin").getField("message_id").alias("parent_id"))
 
     # Each turn doubles the distance to the ancestor that a message points at.
     linked = parsed.select("box", "message_id").join(answers, ["box", "message_id"], "left")
