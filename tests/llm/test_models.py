@@ -99,6 +99,16 @@ def test_quality_statistics_and_verdicts(spark, data_dir):
     assert quality_rules.judge_documents(documents.limit(0)).count() == 0
 
 
+def test_small_sources_are_judged_by_their_own_texts(spark):
+    random = np.random.default_rng(2)
+    sizes = [("plain", 150, 5), ("plain too", 120, 5), ("long words", 45, 12)]
+    rows = [(source, " ".join("".join(map(chr, random.integers(97, 123, length))) for _ in range(80))) for source, n, length in sizes for _ in range(n)]
+    rows.append(("plain", rows[-1][1]))
+    documents = spark.createDataFrame([(i, t, "en", s) for i, (s, t) in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    judged = quality_rules.judge_documents(documents).toPandas()
+    assert set(judged[~judged["kept"]]["doc_id"]) == {len(rows) - 1}
+
+
 def test_classifier_agrees_with_held_out_labels(spark, data_dir):
     labels = pd.read_parquet(f"{data_dir('sf0.1')}/labels.parquet")
     judged = queries.quality_scores(spark, data_dir("sf0.1")).toPandas().merge(labels, on="doc_id")

@@ -5,7 +5,8 @@ repeated three-word windows. The remaining texts are compared with those of
 their own language and source: a minimum-covariance-determinant estimate gives
 the location and scatter of the usual texts there, whatever a minority looks
 like, and a text whose squared Mahalanobis distance is beyond ``MAX_DISTANCE``
-is rejected.
+is rejected. The fewer texts a source has, the more its estimate is drawn to
+that of its language.
 
 Everything here is a DataFrame expression. Null texts are empty; a null
 language or source counts as the empty one."""
@@ -24,8 +25,8 @@ MAX_DISTANCE = 23.5
 #: Share of a group that its estimates are taken from.
 CORE_SHARE = 0.75
 CORE_STEPS = 3
-#: Groups with fewer texts are pooled within their language.
-MIN_GROUP_ROWS = 200
+#: With so many texts, a source's own estimate weighs as much as its language's.
+LANGUAGE_ROWS = 50
 #: Estimates are broadcast up to this many groups.
 MAX_BROADCAST_GROUPS = 20_000
 #: Median of a chi-square variable with 4 degrees of freedom.
@@ -113,6 +114,21 @@ def _near(rows: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(F.broadcast(small) if small.count() <= MAX_BROADCAST_GROUPS else small, keys, "left")
 
 
+def _mixed(groups: DataFrame) -> DataFrame:
+    """The estimate of each group of ``n`` texts mixed with the ``common`` one of
+    its language: the moments of a mixture of both, so that the distance between
+    their locations widens the scatter."""
+    weighted = groups.withColumn("w", F.expr(f"n / (n + {LANGUAGE_ROWS})"))
+    pairs = [(i, j) for i in range(_P) for j in range(i + 1)]
+    mix = "w * {0} + (1 - w) * common.{0}"
+    apart = "w * (1 - w) * (m{0} - common.m{0}) * (m{1} - common.m{1})"
+    moments = weighted.selectExpr(
+        "lang", "source", *(f"{mix.format(c)} AS {c}" for c in ("widen", *(f"m{i}" for i in range(_P)))),
+        *(f"{mix.format(f'c{i}{j}')} + {apart.format(i, j)} AS c{i}{j}" for i, j in pairs),
+    )
+    return _factored(moments).drop("log_determinant", *(f"c{i}{j}" for i, j in pairs))
+
+
 def fit_groups(statistics: DataFrame) -> DataFrame:
     """Location and scatter per language and source, from all texts that pass
     the fixed rules.
@@ -120,13 +136,14 @@ def fit_groups(statistics: DataFrame) -> DataFrame:
     Concentration steps run from two starts, the medians with the median
     deviations and the plain moments; each step keeps the nearest
     ``CORE_SHARE`` of a group and estimates anew. The start that ends with the
-    smaller determinant wins."""
-    usual = _features(statistics.where("NOT base_failed")).select("lang", "source", *(f"x{i}" for i in range(_P)))
-    names = materialize(usual.groupBy("lang", "source").agg(F.count("*").alias("n")))
-    names = names.selectExpr("lang", "source", f"if(n >= {MIN_GROUP_ROWS}, source, NULL) AS pool")
+    smaller determinant wins. The same is done per language, and both estimates
+    are mixed by the source's number of texts."""
+    usual = materialize(_features(statistics.where("NOT base_failed")).select("lang", "source", *(f"x{i}" for i in range(_P))))
+    names = usual.groupBy("lang", "source").agg(F.count("*").alias("n"))
     keys = ["start", "lang", "pool_key"]
-    pooled = _near(usual, names, ["lang", "source"]).selectExpr("lang", "coalesce(concat('=', pool), '') AS pool_key", *(f"x{i}" for i in range(_P)))
-    pooled = materialize(pooled.withColumn("start", F.explode(F.array(F.lit(0), F.lit(1)))))
+    # The empty key is the whole language.
+    pooled = usual.selectExpr("lang", "explode(array(concat('=', source), '')) AS pool_key", *(f"x{i}" for i in range(_P)))
+    pooled = pooled.withColumn("start", F.explode(F.array(F.lit(0), F.lit(1))))
 
     middles = pooled.groupBy(*keys).agg(*(F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"m{i}") for i in range(_P)))
     spread = _near(pooled, middles, keys).groupBy(*keys).agg(
@@ -146,9 +163,9 @@ def fit_groups(statistics: DataFrame) -> DataFrame:
     halves = _with_distance(_near(pooled, estimates, keys).where("m0 IS NOT NULL")).groupBy(*keys).agg(
         F.expr(f"greatest(1D, percentile_approx(distance, 0.5, 1000) / {CHI_SQUARE_MEDIAN})").alias("widen")
     )
-    fitted = estimates.join(halves, keys).drop("start", "log_determinant", *(f"c{i}{j}" for i in range(_P) for j in range(i + 1)))
-    named = names.selectExpr("lang", "source", "coalesce(concat('=', pool), '') AS pool_key")
-    return materialize(named.join(fitted, ["lang", "pool_key"]).drop("pool_key"))
+    fitted = materialize(estimates.join(halves, keys))
+    own = names.withColumn("pool_key", F.expr("concat('=', source)")).join(fitted, ["lang", "pool_key"])
+    return materialize(_mixed(own.join(fitted.where("pool_key = ''").selectExpr("lang", "struct(*) AS common"), "lang")))
 
 
 def with_verdict(statistics: DataFrame, groups: DataFrame) -> DataFrame:
