@@ -4,7 +4,9 @@ Patterns find three kinds of candidates: assignments to names like
 ``password`` or ``api_key``, access key ids and long hexadecimal strings. How
 many distinct owners (sources) have the same value, counted over the whole
 corpus, tells widely copied examples from credentials of one owner, which look
-live. Long mixed strings without such a context are candidates too; they are
+live. Copies of a text count once, for one of their owners, as they say nothing
+about its values; a value in very many different texts is an example even if
+they have the same owner. Long mixed strings without such a context are candidates too; they are
 reported (as ``owned``) only if a single owner has them.
 
 Everything here is a DataFrame expression. Spans count code points, with the
@@ -19,6 +21,8 @@ from tickframe.workspace import materialize
 
 #: Values that this many owners have are copied examples.
 EXAMPLE_OWNERS = 3
+#: So are values in this many different texts, whoever owns them.
+EXAMPLE_TEXTS = 20
 MASK = "[SECRET]"
 
 _NAMES = "password|passwd|secret|token|api_?key"
@@ -59,13 +63,15 @@ def with_candidates(documents: DataFrame) -> DataFrame:
 
 
 def copied_values(candidates: DataFrame) -> DataFrame:
-    """The values that several owners have, as ``(text_key, copied)`` for the
-    texts that hold them. Repetitions within an owner are merged before the
-    owners are counted, so a value found everywhere is no large group."""
-    held = candidates.where("size(spans) > 0").select("text_key", "owner", F.explode("spans.value").alias("value")).distinct()
-    held = materialize(held)
-    owners = held.select("value", "owner").distinct().groupBy("value").count().where(f"count >= {EXAMPLE_OWNERS}")
-    texts = held.select("text_key", "value").distinct().join(owners, "value")
+    """The values that are copied examples, as ``(text_key, copied)`` for the
+    texts that hold them. Texts are counted per owner before the owners are, so
+    a value found everywhere is no large group."""
+    held = candidates.where("size(spans) > 0").select("text_key", "owner", F.explode("spans.value").alias("value"))
+    # By hash, so that different texts with the same owners are spread over them.
+    held = materialize(held.groupBy("text_key", "value").agg(F.expr("min(struct(xxhash64(text_key, owner), owner)).owner AS owner")))
+    owners = held.groupBy("value", "owner").agg(F.count("*").alias("texts")).groupBy("value").agg(F.count("*").alias("owners"), F.sum("texts").alias("texts"))
+    examples = owners.where(f"owners >= {EXAMPLE_OWNERS} OR texts >= {EXAMPLE_TEXTS}").select("value")
+    texts = held.select("text_key", "value").join(examples, "value")
     return texts.groupBy("text_key").agg(F.collect_set("value").alias("copied"))
 
 
