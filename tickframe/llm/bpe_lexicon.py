@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm.text_bytes import IS_SPACE, hash_spans, is_letter, is_mark, text_blocks
-from tickframe.llm.word_ids import WordIds, gather_runs, library_encoder, read_text
+from tickframe.llm.word_ids import WordIds, byte_letters, gather_runs, library_encoder, read_text
 from tickframe.workspace import fresh_dir
 
 #: Most words in the lexicon, and their greatest length in bytes.
@@ -242,9 +242,7 @@ def share_array(spark: SparkSession, array: np.ndarray, name: str) -> str:
 
 def token_bytes(tokenizer_json: str) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all tokens, concatenated, and where each begins."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    byte_of = {letter: b for b, letter in byte_letters().items()}
     model = json.loads(tokenizer_json)
     tokens = {i: bytes(byte_of[c] for c in token) for token, i in model["model"]["vocab"].items()}
     tokens |= {x["id"]: x["content"].encode() for x in model["added_tokens"]}

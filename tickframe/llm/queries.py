@@ -9,10 +9,12 @@ from tickframe.llm import (
     near_duplicates,
     nearest_neighbours,
     personal_data,
+    piece_prefixes,
     quality_classifier,
     quality_rules,
     secret_scan,
     sequence_packing,
+    token_alignment,
     url_rules,
 )
 from tickframe.llm.word_ids import tokenizer_file
@@ -50,6 +52,20 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe_lexicon.encode_documents(documents, tokenizer_file("byte_bpe_50k.json"), with_ids=False)
 
 
+def piece_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of every document's ids under the SentencePiece model."""
+    documents = _table(spark, data_dir, "documents")
+    return piece_prefixes.encode_documents(documents, tokenizer_file("piece_bpe_32k.model"), with_ids=False)
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of the two vocabularies line up in every document."""
+    documents = _table(spark, data_dir, "documents")
+    return token_alignment.align_documents(
+        documents, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), with_groups=False
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document, with examples told from live ones."""
     return secret_scan.span_digests(secret_scan.scan_documents(_table(spark, data_dir, "documents")))
