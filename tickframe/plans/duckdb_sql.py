@@ -76,6 +76,16 @@ LOADED_CANDLES = _first_received(
     "is_this_kline_closed",
 )
 
+KEYED_TABLES_BY_DAY = f"""
+SELECT feed, CAST(make_timestamp(CAST(trunc(recv_unix * 1000) AS BIGINT) * 1000) AS DATE) AS recv_day,
+       count(*) AS n_rows, min(recv_unix) AS min_recv_unix, max(recv_unix) AS max_recv_unix
+FROM (
+    SELECT 'trade' AS feed, recv_unix FROM ({LOADED_TRADES}) UNION ALL SELECT 'agg_trade', recv_unix FROM ({LOADED_AGG_TRADES})
+    UNION ALL SELECT 'ticker', recv_unix FROM ({LOADED_TICKERS}) UNION ALL SELECT 'bookTicker', recv_unix FROM ({LOADED_BOOK_TICKERS})
+    UNION ALL SELECT 'depth', recv_unix FROM ({LOADED_DEPTH}) UNION ALL SELECT feed, recv_unix FROM ({LOADED_CANDLES}) WHERE feed IS NOT NULL
+) GROUP BY 1, 2
+"""
+
 CHECK_DEPTH_SIDE = "SELECT * FROM depth_levels WHERE side IN ('bid', 'ask')"
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from tickframe.sources.landing import LOSSLESS_READ, LOSSLESS_WRITE
 from tickframe.schemas import FEATURE_COLS, FEATURE_MATRIX, INDEX_COLS, LABEL_COL
+from tickframe.workspace import read_text_file, write_text_file
 
 log = logging.getLogger(__name__)
 
@@ -71,22 +72,6 @@ def manifest_for(matrix: DataFrame, horizon_seconds: int = 30) -> dict:
     }
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Writes one small text file through the Hadoop file system of ``path``."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.create(hadoop_path, False)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-
-
-def read_text_file(spark: SparkSession, path: str) -> str:
-    return "\n".join(r.value for r in spark.read.text(path, wholetext=True).collect())
-
-
 def write_manifest(spark: SparkSession, manifest: dict, path: str) -> None:
     write_text_file(spark, path, json.dumps(manifest, indent=2))
 

@@ -8,6 +8,7 @@ so loading the same or overlapping input again appends nothing."""
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from tickframe import schemas
 from tickframe.operators.dedup import earliest_per_key, insert_ignore
 from tickframe.operators.ticks import check_depth_side, flags_to_boolean
+from tickframe.plans.tick_store import TickStore
 from tickframe.sources.tables import read_staged, table_path
-from tickframe.workspace import derived_path, fresh_dir, path_exists, save_and_reload
+from tickframe.workspace import derived_path, fresh_dir, path_exists, save_and_reload, work_dir
 
 CANDLE_FEEDS = ("klines1", "klines3", "klines5")
 
@@ -98,28 +100,37 @@ def write_keyed_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict
     return paths
 
 
-def tick_table_counts(spark: SparkSession, data_dir: str, paths: dict[str, str]) -> DataFrame:
-    """Per feed: staged input rows and rows in the keyed table."""
-    parts = []
-    for feed in schemas.FEEDS:
-        staged = staged_rows(read_staged(spark, data_dir, schemas.layout(feed)), feed)
-        loaded = spark.read.parquet(paths[feed])
-        parts.append(staged.select(F.lit(feed).alias("feed"), F.lit(1).alias("s"), F.lit(0).alias("k")))
-        parts.append(loaded.select(F.lit(feed).alias("feed"), F.lit(0).alias("s"), F.lit(1).alias("k")))
-    counts = reduce(DataFrame.unionByName, parts).groupBy("feed").agg(
-        F.sum("s").cast("long").alias("n_staged"), F.sum("k").cast("long").alias("n_loaded")
-    )
-    return counts
+def staged_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The staged rows of each of the eight feeds."""
+    return {feed: staged_rows(read_staged(spark, data_dir, schemas.layout(feed)), feed) for feed in schemas.FEEDS}
+
+
+def standing_store(spark: SparkSession, data_dir: str) -> TickStore:
+    """The store that the staged tables of ``data_dir`` are loaded into."""
+    return TickStore(spark, f"{work_dir(spark)}/tick_store/{uuid.uuid5(uuid.NAMESPACE_URL, data_dir.rstrip('/')).hex}")
 
 
 # Jobs ------------------------------------------------------------------------
 
 
 def load_tick_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads all eight staged feeds into the stored keyed tick tables (a
-    version already loaded is not loaded again); reports rows in and rows kept."""
-    paths = {feed: keyed_feed_path(spark, data_dir, feed) for feed in schemas.FEEDS}
-    return tick_table_counts(spark, data_dir, paths)
+    """Loads all eight staged feeds into the standing keyed tick tables of this
+    data folder. Keys already stored keep their rows, so loading the same or
+    overlapping tables again changes nothing. Reports, per feed, the rows staged
+    now and the rows stored."""
+    staged, store = staged_feeds(spark, data_dir), standing_store(spark, data_dir)
+    store.load_all(staged)
+    rows = [staged[feed].selectExpr(f"'{feed}' AS feed", "1 AS staged", "0 AS loaded") for feed in staged]
+    rows += [store.ticks(feed).read().selectExpr(f"'{feed}' AS feed", "0 AS staged", "1 AS loaded") for feed in staged]
+    return reduce(DataFrame.unionByName, rows).groupBy("feed").agg(F.sum("staged").alias("n_staged"), F.sum("loaded").alias("n_loaded"))
+
+
+def keyed_tables_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads all eight staged feeds into the standing store and refreshes the
+    minute tables of the days that got rows; reports the rows stored by day."""
+    store = standing_store(spark, data_dir)
+    store.refresh_minutes(store.load_all(staged_feeds(spark, data_dir)))
+    return store.summary()
 
 
 def load_trades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,28 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders in ``path``; none if it doesn't exist."""
+    hadoop_path, fs = _file_system(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Writes one small text file through the Hadoop file system of ``path``."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(hadoop_path, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+
+
+def read_text_file(spark: SparkSession, path: str) -> str:
+    return "\n".join(r.value for r in spark.read.text(path, wholetext=True).collect())
+
+
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """Identifies the current version of an input file or folder: its
     qualified path, total length and latest modification time."""
