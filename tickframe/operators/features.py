@@ -177,7 +177,7 @@ def fill_with_medians(df: DataFrame, medians: dict) -> DataFrame:
     out = []
     for c, t in types.items():
         m = medians.get(c)
-        out.append(f"`{c}`" if m is None else f"coalesce(`{c}`, CAST({float(m)!r} AS {t})) AS `{c}`")
+        out.append(f"`{c}`" if m is None else f"coalesce(`{c}`, CAST('{float(m)!r}' AS {t})) AS `{c}`")
     return df.selectExpr(*out)
 
 

@@ -18,6 +18,8 @@ from tickframe import schemas
 from tickframe.operators.dedup import earliest_per_key, insert_ignore
 from tickframe.operators.ticks import check_depth_side, flags_to_boolean
 from tickframe.plans.tick_store import TickStore
+from tickframe.sources import landing
+from tickframe.sources.day_tables import DAY
 from tickframe.sources.tables import read_staged, table_path
 from tickframe.workspace import derived_path, fresh_dir, path_exists, save_and_reload, work_dir
 
@@ -100,6 +102,23 @@ def write_keyed_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict
     return paths
 
 
+def stage_files(store: TickStore, paths: dict[str, str]) -> dict[str, DataFrame]:
+    """Reads all nine landing files in place of what ``store`` had staged;
+    returns the staged rows of each layout."""
+    store.stage(landing.stage_from_landing(store.spark, paths))
+    return {layout: store.staging(layout).read().drop(DAY) for layout in schemas.STAGED}
+
+
+def import_landing_files(store: TickStore, paths: dict[str, str]) -> dict[str, list[str]]:
+    """Imports the nine landing files at ``paths``: stages them, adds the rows
+    whose keys aren't stored yet and refreshes the minutes of the days that got
+    rows, which are returned by feed. The files may grow between imports."""
+    staged = stage_files(store, paths)
+    touched = store.load_all({feed: staged_rows(staged[schemas.layout(feed)], feed) for feed in schemas.FEEDS})
+    store.refresh_minutes(touched)
+    return touched
+
+
 def staged_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The staged rows of each of the eight feeds."""
     return {feed: staged_rows(read_staged(spark, data_dir, schemas.layout(feed)), feed) for feed in schemas.FEEDS}
@@ -173,12 +192,8 @@ def depth_with_valid_side(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the nine landing CSV files from the staged feeds, loads them back
-    positionally into a fresh staging area and returns the trade feed read back."""
-    from tickframe.sources import landing
-
-    run = fresh_dir(spark, "landing")
+    """Writes the nine landing CSV files from the staged feeds, stages them all
+    again in place of what was staged before, and returns the trade feed."""
     staged = {layout: read_staged(spark, data_dir, layout) for layout in schemas.STAGED}
-    paths = landing.write_landing_files(staged, f"{run}/csvs")
-    staging = landing.stage_from_landing(spark, paths)
-    return flags_to_boolean(staging["trade"])
+    paths = landing.write_landing_files(staged, f"{fresh_dir(spark, 'landing')}/csvs")
+    return flags_to_boolean(stage_files(standing_store(spark, data_dir), paths)["trade"])

@@ -86,6 +86,20 @@ class TickStore:
         with ThreadPoolExecutor(PARALLEL_FEEDS) as pool:
             return dict(zip(staged, pool.map(self.load, staged, staged.values())))
 
+    def staging(self, layout: str) -> DayTable:
+        """What was staged last, in the columns of ``layout``."""
+        return DayTable(self.spark, f"{self.root}/staging/{layout}", schemas.STAGED[layout])
+
+    def stage(self, staged: dict[str, DataFrame]) -> None:
+        """Replaces what was staged, for each layout."""
+
+        def replace(layout: str) -> None:
+            table = self.staging(layout)
+            table.write(staged[layout].selectExpr("*", f"{receive_day()} AS {DAY}"), replace=table.version().days)
+
+        with ThreadPoolExecutor(PARALLEL_FEEDS) as pool:
+            list(pool.map(replace, staged))
+
     def minutes(self, name: str) -> DayTable:
         feed, metric = MINUTE_METRICS[name]
         return DayTable(self.spark, f"{self.root}/minutes/{name}", metric(self.ticks(feed).read([])).schema)

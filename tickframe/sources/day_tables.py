@@ -58,7 +58,7 @@ class DayTable:
         schema = T.StructType([*self.schema.fields, T.StructField(DAY, T.DateType())])
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", f"{self.root}/rows").parquet(*paths)
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/rows").parquet(*paths).select(*schema.names)
 
     def read(self, days: Iterable[str] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of the given days, or of all; other days' files aren't opened."""
