@@ -55,24 +55,22 @@ def with_statistics(documents: DataFrame) -> DataFrame:
         f"filter(split(text, '\\n'), l -> l RLIKE '[^{_BLANK}]') AS lines",
         "cast(regexp_count(text, '[#*$%&|<>]') AS long) AS n_symbols",
     )
-    # Each three-word window as one number: its hash, then its place in as many bits as the text needs.
+    # The hash and place of each three-word window; equal windows are neighbours once sorted.
     hashed = split.selectExpr(
         "row", "lang", "source", "n_symbols", "cast(size(words) AS long) AS n_words",
         "cast(length(array_join(words, '')) AS long) AS word_chars",
         "cast(size(lines) AS long) AS n_lines", "cast(size(lines) - size(array_distinct(lines)) AS long) AS n_dup_lines",
-        "length(bin(size(words))) AS bits",
         """sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)), (w, i) ->
-             shiftleft(xxhash64(w, get(words, i + 1), get(words, i + 2)), length(bin(size(words)))) | i)) AS windows""",
+             struct(xxhash64(w, get(words, i + 1), get(words, i + 2)) AS hash, cast(i AS long) AS place))) AS windows""",
     )
     repeated = hashed.withColumn(
         "places",
         F.expr("""sort_array(transform(
-            filter(windows, (x, i) -> shiftright(x, bits) <=> shiftright(get(windows, i - 1), bits)
-                                   OR shiftright(x, bits) <=> shiftright(get(windows, i + 1), bits)),
-            x -> x & (shiftleft(1L, bits) - 1)))"""),
+            filter(windows, (x, i) -> x.hash <=> get(windows, i - 1).hash OR x.hash <=> get(windows, i + 1).hash),
+            x -> x.place))"""),
     )
     covered = "aggregate(places, (0L AS n, -3L AS last), (a, p) -> (a.n + least(3L, p - a.last) AS n, p AS last), a -> a.n)"
-    counted = repeated.withColumn("n_repeat_words", F.expr(covered)).drop("windows", "places", "bits")
+    counted = repeated.withColumn("n_repeat_words", F.expr(covered)).drop("windows", "places")
     return counted.withColumn(
         "base_failed", F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")
     )
