@@ -117,6 +117,22 @@ def test_classifier_agrees_with_held_out_labels(spark, data_dir):
     assert quality_classifier.keep_good_documents(none).count() == 0
 
 
+def test_long_and_repeated_texts_train_as_single_rows(spark, monkeypatch):
+    """Words of made-up prose and of junk; one text is very long, one has many copies."""
+    draw = np.random.default_rng(7)
+    prose = ["".join(draw.choice(list("aeioulnrst"), draw.integers(2, 9))) for _ in range(3000)]
+    good = [" ".join(draw.choice(prose, 90)).replace(" a", ". A") + "." for _ in range(150)]
+    bad = [" ".join(f"{a}#{b}|" for a, b in draw.integers(0, 9, (90, 2))) for _ in range(150)]
+    texts = [*good, *bad, " ".join(draw.choice(prose, 200_000)), *["$$ ## @@ " * 30] * 2000, None, ""]
+    documents = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, key string")
+    sizes, train = [], quality_classifier.train_scorer
+    monkeypatch.setattr(quality_classifier, "train_scorer", lambda *x: sizes.append((len(x[0]), x[1].max(), max(map(len, x[2])))) or train(*x))
+    scores = quality_classifier.with_scores(documents, quality_classifier.fit_scorer(documents)).select("row.doc_id", "score").toPandas().set_index("doc_id")["score"]
+    assert (scores[:150] > 0.5).all() and (scores[150:300] < 0.5).all() and scores[301] < 0.5 and scores[300] > 0.5
+    ((n, copies, features),) = sizes
+    assert n <= 302 and copies == 2000 and features < 2 * len(prose)
+
+
 def test_replies_are_linked_through_nested_quotes(spark):
     first, second = "shall we meet on tuesday at noon", "noon is fine, where do we meet"
     rows = [
@@ -131,6 +147,26 @@ def test_replies_are_linked_through_nested_quotes(spark):
     }
 
 
+def test_indentation_and_columns_of_other_names(spark):
+    code = "def f():\n    return 1\n\n\tx"
+    rows = [("list", 1, 1, "user", f"\n\n    indented\n{code}  \n", "a"), ("list", 2, 2, "user", ">     indented\n> def f():\n>     return 1\n  > and\n    mine", "b")]
+    messages = spark.createDataFrame(rows, "mailbox string, message_id long, sent long, role string, text string, box string")
+    got = {r.message_id: (r.parent_id, r.text) for r in quoted_threads.link_replies(messages).collect()}
+    assert got == {1: (None, f"    indented\n{code}"), 2: (1, "    mine")}
+    assert quoted_threads.link_replies(messages.limit(0)).count() == 0
+
+
+def test_repeats_in_a_text_of_a_million_words(spark):
+    draw = np.random.default_rng(9)
+    words = [f"w{x}" for x in draw.integers(0, 20_000, 1_000_000)]
+    words[500:520] = words[900_000:900_020]
+    windows = list(zip(words, words[1:], words[2:]))
+    counts = Counter(windows)
+    covered = {k + i for k, w in enumerate(windows) if counts[w] > 1 for i in range(3)}
+    (row,) = quality_rules.with_statistics(spark.createDataFrame([(" ".join(words), "en", "s")], "text string, lang string, source string")).collect()
+    assert row.n_repeat_words == len(covered) > 20
+
+
 def test_short_repeated_and_deeper_quotes_are_linked(spark):
     rows = [
         (1, "Hi.\nLunch?"), (2, "> Hi.\n> Lunch?\nThanks, that works"), (3, "Dinner on friday?"), (4, "> Dinner on friday?\nThanks, that works"),

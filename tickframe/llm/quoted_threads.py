@@ -7,7 +7,8 @@ latest earlier message of the mailbox that wrote it. A reply answers the message
 that is the origin of most of its first-level quotes, by length; a whole passage
 outweighs its lines. Where no first-level quote has an origin, deeper ones count.
 Following the answers up to the first message gives the conversation and a
-message's turn in it; quotes are left out of the text.
+message's turn in it; quotes, blank lines at the start and white space at the end
+are left out of the text.
 
 Each quote meets only its single origin, found in sorted order, however many
 messages wrote or quoted the same. Null texts are empty messages without quotes; a message that quotes
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 
 from tickframe.workspace import materialize
 
-_MARKS = r"^\\s*(?:>\\s?)*"
+#: Quote marks with the space that belongs to them; other indentation is text.
+_MARKS = r"^(?:\\s*>)+ ?"
 _ATTRIBUTION = r"^(?:On|Am|Le|El)\\s.{0,200}(?:wrote|schrieb|écrit|escribió)\\s?:\\s*$"
 
 
@@ -76,7 +78,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
     Returns ``mailbox``, ``message_id``, ``conversation_id`` (its first
     message), ``parent_id``, ``turn`` (0 for the first message), ``role`` and
     the ``text`` without quotes."""
-    known = messages.where("message_id IS NOT NULL").selectExpr("coalesce(cast(mailbox AS string), '') AS box", "*")
+    known = messages.where("message_id IS NOT NULL").selectExpr(
+        "coalesce(concat('=', mailbox), '') AS box", "mailbox", "message_id", "sent", "role", "text"
+    )
     first = known.groupBy("box", "message_id").agg(F.min(F.struct("sent", "text", "role", "mailbox")).alias("m")).select("box", "message_id", "m.*")
     parsed = materialize(parsed_lines(first).drop("text"))
     votes = quote_origins(passages(parsed)).groupBy("box", "message_id", "level", "origin").agg(F.sum("length").alias("votes"))
@@ -84,17 +88,20 @@ def link_replies(messages: DataFrame) -> DataFrame:
     answers = votes.groupBy("box", "message_id").agg(best.getField("origin").getField("message_id").alias("parent_id"))
 
     # Each turn doubles the distance to the ancestor that a message points at.
+    # Messages that have found their first one are left out, as a long thread has many.
     linked = parsed.select("box", "message_id").join(answers, ["box", "message_id"], "left")
-    paths = materialize(linked.selectExpr("box", "message_id", "parent_id", "coalesce(parent_id, message_id) AS top", "if(parent_id IS NULL, 0L, 1L) AS turn"))
-    while True:
+    paths = materialize(linked.selectExpr(
+        "box", "message_id", "parent_id", "coalesce(parent_id, message_id) AS top", "if(parent_id IS NULL, 0L, 1L) AS turn", "parent_id IS NULL AS done"
+    ))
+    while not (searching := paths.where("NOT done")).isEmpty():
         above = paths.selectExpr("box", "message_id AS top", "top AS higher", "turn AS more").where("more > 0")
-        if paths.join(above, ["box", "top"], "left_semi").isEmpty():
-            break
-        further = paths.join(above, ["box", "top"], "left")
-        paths = materialize(further.selectExpr("box", "message_id", "parent_id", "coalesce(higher, top) AS top", "turn + coalesce(more, 0L) AS turn"))
+        further = searching.join(above, ["box", "top"], "left").selectExpr(
+            "box", "message_id", "parent_id", "coalesce(higher, top) AS top", "turn + coalesce(more, 0L) AS turn", "higher IS NULL AS done"
+        )
+        paths = materialize(paths.where("done").unionByName(further))
 
     own = f"array_join(transform(filter(lines, l -> l.level = 0 AND NOT l.text RLIKE '{_ATTRIBUTION}'), l -> l.text), '\\n')"
-    texts = parsed.selectExpr("box", "mailbox", "message_id", "role", f"trim(BOTH ' \\n\\r\\t' FROM {own}) AS text")
+    texts = parsed.selectExpr("box", "mailbox", "message_id", "role", f"regexp_replace({own}, '^(?:[ \\\\t\\\\r]*\\n)+|\\\\s+$', '') AS text")
     return texts.join(paths, ["box", "message_id"]).selectExpr("mailbox", "message_id", "top AS conversation_id", "parent_id", "turn", "role", "text")
 
 
