@@ -10,7 +10,9 @@
    labellers are silent or disagree.
 
 The scorer is trained on about ``TRAINING_TEXTS`` texts, drawn by a hash of the
-text; everything else covers all texts. Texts of few words lean towards 0.5. A null text counts as an empty one; texts without words score 0.
+text; everything else covers all texts. A training text is reduced to its
+distinct features where it is read, and copies of it to their number, so neither
+long texts nor many copies burden the driver. Texts of few words lean towards 0.5. A null text counts as an empty one; texts without words score 0.
 Repeated rows get the same score."""
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from pyspark.sql import functions as F
 from tickframe.llm.text_bytes import hash_spans, is_letter, is_mark, text_blocks, word_spans
 
 TRAINING_TEXTS = 12_000
+#: Texts are drawn by the rest of their hash.
+DRAWS = 1_000_003
 WEIGHT_BITS = 18
 EM_STEPS = 50
 TRAINING_STEPS = 150
@@ -133,36 +137,40 @@ def _vote_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _sample_batches(rates: np.ndarray):
+    """The drawn texts with their distinct features and how often each occurs."""
+
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_blocks(batch.column(0)):
                 block = TextBlock(data, offsets)
                 pattern = block.votes()
-                draw = batch.column(1).slice(row, len(pattern)).to_numpy(zero_copy_only=False)
-                chosen = np.flatnonzero((draw < rates[pattern]) & (block.words > 0))
-                features = block.features()
-                rows = [features[:, block.before[k] : block.before[k + 1]].reshape(-1).astype(np.int32) for k in chosen]
+                key = batch.column(1).slice(row, len(pattern)).to_numpy(zero_copy_only=False)
+                chosen = np.flatnonzero((key % DRAWS / DRAWS < rates[pattern]) & (block.words > 0))
+                features = block.features().astype(np.int32)
+                cells = [np.unique(features[:, block.before[k] : block.before[k + 1]], return_counts=True) for k in chosen]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(pattern[chosen]), pa.array([x.tobytes() for x in rows], pa.binary())], names=["pattern", "features"]
+                    [pa.array(key[chosen]), pa.array(pattern[chosen])]
+                    + [pa.array([x[part].astype(np.int32).tobytes() for x in cells], pa.binary()) for part in (0, 1)],
+                    names=["key", "pattern", "features", "counts"],
                 )
 
     return sample
 
 
-def train_scorer(labels: np.ndarray, rows: list[np.ndarray]) -> tuple[np.ndarray, float]:
+def train_scorer(labels: np.ndarray, copies: np.ndarray, features: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, float]:
     """Logistic regression by gradient steps scaled per weight. A text's
-    features are the shares of its words; classes count alike."""
-    lengths = np.fromiter(map(len, rows), np.int64, len(rows))
-    feature = np.concatenate(rows) if rows else np.empty(0, np.int64)
-    text = np.repeat(np.arange(len(rows)), lengths)
-    cells, count = np.unique(text * (1 << WEIGHT_BITS) + feature, return_counts=True)
-    text, feature = cells >> WEIGHT_BITS, cells & ((1 << WEIGHT_BITS) - 1)
-    value = count / (lengths[text] / 2 + SMOOTHING_WORDS)
+    features are the shares of its words, and it counts once for each of its
+    copies; classes count alike."""
+    n = len(features)
+    text = np.repeat(np.arange(n, dtype=np.int32), [len(x) for x in features])
+    feature, value = (np.concatenate(x) if n else np.empty(0, np.int32) for x in (features, counts))
+    lengths = np.bincount(text, value, n)
+    value = (value / (lengths[text] / 2 + SMOOTHING_WORDS)).astype(np.float32)
     share = lengths / (lengths + 2 * SMOOTHING_WORDS)
-    importance = labels / max(labels.sum(), 1e-9) + (1 - labels) / max((1 - labels).sum(), 1e-9)
+    importance = sum(copies * x / max((copies * x).sum(), 1e-9) for x in (labels, 1 - labels))
     weights, bias, seen, seen_bias = np.zeros(1 << WEIGHT_BITS), 0.0, np.full(1 << WEIGHT_BITS, 1e-12), 1e-12
-    for _ in range(TRAINING_STEPS if len(rows) else 0):
-        score = np.bincount(text, weights[feature] * value, len(rows)) + bias * share
+    for _ in range(TRAINING_STEPS if n else 0):
+        score = np.bincount(text, weights[feature] * value, n) + bias * share
         error = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - labels) * importance
         slope = np.bincount(feature, error[text] * value, len(weights)) + 1e-7 * weights
         seen, seen_bias = seen + slope**2, seen_bias + (error * share).sum() ** 2
@@ -181,9 +189,12 @@ def fit_scorer(documents: DataFrame) -> tuple[np.ndarray, float]:
     share = [min(1.0, TRAINING_TEXTS / 2 / max(x, 1e-9)) for x in ((n * good).sum(), (n * (1 - good)).sum())]
     rates, label = np.zeros(3 ** len(LABELLERS)), np.zeros(3 ** len(LABELLERS))
     rates[patterns], label[patterns] = good * share[0] + (1 - good) * share[1], good
-    drawn = documents.selectExpr("text", "pmod(xxhash64(text), 1000003) / 1000003D AS draw").where(f"draw < {rates.max(initial=0)}")
-    rows = drawn.mapInArrow(_sample_batches(rates), "pattern long, features binary").toPandas()
-    return train_scorer(label[rows["pattern"].to_numpy(np.int64)], [np.frombuffer(x, np.int32).astype(np.int64) for x in rows["features"]])
+    keyed = documents.selectExpr("text", "xxhash64(text) AS key").where(f"pmod(key, {DRAWS}) / {DRAWS}D < {rates.max(initial=0)}")
+    drawn = keyed.mapInArrow(_sample_batches(rates), "key long, pattern long, features binary, counts binary")
+    # Copies of a text are drawn together; one of them goes to the driver, with their number.
+    texts = drawn.groupBy("key").agg(F.count("key").alias("copies"), *(F.first(c).alias(c) for c in ("pattern", "features", "counts"))).orderBy("key").toPandas()
+    parts = ([np.frombuffer(x, np.int32) for x in texts[c]] for c in ("features", "counts"))
+    return train_scorer(label[texts["pattern"].to_numpy(np.int64)], texts["copies"].to_numpy(np.float64), *parts)
 
 
 def with_scores(documents: DataFrame, scorer: tuple[np.ndarray, float]) -> DataFrame:
