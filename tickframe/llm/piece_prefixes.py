@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame
 from tickframe.llm.text_bytes import text_blocks
 from tickframe.llm.word_ids import WordIds
 
+#: Encoded words that a Python worker keeps from task to task.
+KEPT_WORDS = 1 << 19
 #: How pieces write a space.
 SPACE_MARK = "▁"
 
@@ -206,7 +208,7 @@ def word_encoder(vocabulary: PieceVocabulary) -> tuple[WordIds, np.ndarray]:
     """The table of encoded words and the pairs of bytes that stay joined.
 
     A Python worker keeps them for its next tasks."""
-    return WordIds(PrefixEncoder(vocabulary)), vocabulary.joined_bytes()
+    return WordIds(PrefixEncoder(vocabulary), KEPT_WORDS), vocabulary.joined_bytes()
 
 
 def encode_documents(documents: DataFrame, model_path: str, with_ids: bool = True) -> DataFrame:

@@ -33,11 +33,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm import bpe_lexicon
-from tickframe.llm.piece_prefixes import SPACE_MARK, PieceVocabulary, encode_block, joined_entries, with_leading_space, word_encoder
+from tickframe.llm.piece_prefixes import KEPT_WORDS, SPACE_MARK, PieceVocabulary, encode_block, joined_entries, with_leading_space, word_encoder
 from tickframe.llm.text_bytes import text_blocks
 from tickframe.llm.word_ids import WordIds, library_encoder, read_text
 from tickframe.workspace import fresh_dir, save_and_reload
 
+#: Bytes of text aligned at a time; their tokens take about a hundred times as much.
+BLOCK_BYTES = 1 << 19
 #: Most pairs of ids that executors hold in memory, 12 bytes each.
 COMMON_PAIRS = 1 << 21
 #: Distinct pairs that a task counts before it reports them.
@@ -108,7 +110,7 @@ class Aligner:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are plain text
-        self.words_a = WordIds(library_encoder(self.tokenizer))
+        self.words_a = WordIds(library_encoder(self.tokenizer), KEPT_WORDS)
         self.words_b, self.joined = word_encoder(vocabulary)
         self.sizes_a = np.diff(bpe_lexicon.token_bytes(tokenizer_json)[1])
         self.sizes_b = np.fromiter(map(len, vocabulary.token_bytes), np.int64)
@@ -117,7 +119,7 @@ class Aligner:
         """Yields (first text, texts, tokens of A, tokens of B)."""
         marked = pc.match_substring(pc.fill_null(texts, ""), SPACE_MARK)
         texts = pc.if_else(marked, pa.scalar("", texts.type), texts)
-        for row, data, offsets in text_blocks(with_leading_space(texts)):
+        for row, data, offsets in text_blocks(with_leading_space(texts), BLOCK_BYTES):
             ids_a, cuts_a = bpe_lexicon.encode_block(data, offsets, self.words_a, self.tokenizer)
             ids_b, cuts_b = encode_block(data, offsets, self.joined, self.words_b)
             yield row, len(offsets) - 1, Tokens.place(ids_a, cuts_a, self.sizes_a), Tokens.place(ids_b, cuts_b, self.sizes_b)

@@ -45,8 +45,8 @@ class WordIds:
     with the one before it once that is less than twice as long, so there are
     few tables, and each word is copied a few times only."""
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = TABLE_WORDS):
+        self.encode, self.limit = encode, limit
         self._clear()
 
     def _clear(self) -> None:
@@ -71,7 +71,7 @@ class WordIds:
     def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all spans, concatenated, and how many each span has."""
         hashes, first, which = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-        if sum(len(table[0]) for table in self.tables) > TABLE_WORDS:
+        if sum(len(table[0]) for table in self.tables) > self.limit:
             self._clear()
         at, lengths, new = np.empty(len(hashes), np.int64), np.empty(len(hashes), np.int64), np.arange(len(hashes))
         for known, known_at, known_lengths in self.tables:
