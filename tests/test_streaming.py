@@ -9,7 +9,7 @@ from tests.frames_compare import assert_same_rows, duckdb_result, spark_result
 from tickframe import schemas
 from tickframe.operators import minute as m
 from tickframe.plans import duckdb_sql as q
-from tickframe.plans.decode import feed_summary, write_feed_tables
+from tickframe.plans.decode import feed_summary, read_feed_table, write_feed_tables
 from tickframe.sources.tables import read_frames
 from tickframe.streaming.capture import run_capture
 from tickframe.streaming.jobs import run_incremental
@@ -67,8 +67,8 @@ def test_capture_restart_equals_batch_replay(spark, medium_dir):
     batch = write_feed_tables(read_frames(spark, medium_dir), f"{out}/batch")
     assert_same_rows(spark_result(feed_summary(spark, landed)), spark_result(feed_summary(spark, batch)))
     for feed in schemas.FEEDS:
-        a = spark.read.schema(schemas.TYPED[schemas.layout(feed)]).parquet(landed[feed])
-        b = spark.read.schema(schemas.TYPED[schemas.layout(feed)]).parquet(batch[feed])
+        a = read_feed_table(spark, landed, feed)
+        b = read_feed_table(spark, batch, feed)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 

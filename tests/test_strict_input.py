@@ -60,3 +60,10 @@ def test_late_new_trades_pass_the_watermark_dedup(spark, small_dir):
     staged = spark.read.parquet(f"{small_dir}/trades.parquet")
     keys = list(schemas.FEED_KEYS["trade"])
     assert stream_dedup_within_watermark(spark, small_dir).select(keys).distinct().count() == staged.select(keys).distinct().count()
+
+
+def test_every_frame_is_parsed_once(spark):
+    frames = frames_of(spark, [TRADE])
+    for decoded in (fr.decode_feeds(frames), fr.decode_layout(frames, "depth")):
+        plan = decoded._jdf.queryExecution().optimizedPlan().toString().lower()
+        assert plan.replace("_", "").count("parsejson") == 1

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -55,40 +53,27 @@ def explode_depth_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return fr.decode_layout(read_frames(spark, data_dir), "depth")
 
 
-def write_feed_tables(frames: DataFrame, out_dir: str, mode: str = "errorifexists") -> dict[str, str]:
-    """Decodes ``frames`` into one table per feed under ``out_dir``.
+def write_feed_tables(frames: DataFrame, out_dir: str) -> str:
+    """Decodes ``frames`` in one pass into one folder per feed under ``out_dir``; returns ``out_dir``.
 
-    Candle frames are decoded once and written as one table partitioned by feed."""
-    paths = {}
-    for layout in fr.DECODERS:
-        decoded = fr.decode_layout(frames, layout)
-        if layout == "kline":
-            decoded.write.mode(mode).partitionBy("feed").parquet(f"{out_dir}/candles")
-            for feed in fr.LAYOUT_FEEDS["kline"]:
-                paths[feed] = f"{out_dir}/candles"
-        else:
-            decoded.write.mode(mode).parquet(f"{out_dir}/{layout}")
-            paths[layout] = f"{out_dir}/{layout}"
-    return paths
+    Spark sorts each task's rows by feed before writing them. With
+    ``spark.sql.maxConcurrentOutputFileWriters`` at 8 or more it needn't."""
+    fr.decode_feeds(frames).write.partitionBy("feed").parquet(out_dir)
+    return out_dir
 
 
-def read_feed_table(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """A decoded feed table written by ``write_feed_tables`` (or the stream capture)."""
+def read_feed_table(spark: SparkSession, feeds_dir: str, feed: str) -> DataFrame:
+    """The table of one feed written by ``write_feed_tables`` or the stream capture."""
     schema = schemas.TYPED[schemas.layout(feed)]
-    if schemas.layout(feed) == "kline":
-        # Read at the root: a feed without candles has no folder, and the root holds the stream's commit log.
-        candles = spark.read.schema(StructType([*schema.fields, StructField("feed", StringType())])).parquet(path)
-        return candles.where(F.col("feed") == feed).drop("feed")
-    return spark.read.schema(schema).parquet(path)
+    # Read at the root: a feed without rows has no folder, and the root holds the stream's commit log.
+    tables = spark.read.schema(StructType([*schema.fields, StructField("feed", StringType())])).parquet(feeds_dir)
+    return tables.where(F.col("feed") == feed).drop("feed")
 
 
-def feed_summary(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+def feed_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Per feed and symbol: rows and the least and greatest ``recv_unix``."""
-    parts = [
-        read_feed_table(spark, paths[feed], feed).select(F.lit(feed).alias("feed"), "symbol", "recv_unix")
-        for feed in schemas.FEEDS
-    ]
-    return reduce(DataFrame.unionByName, parts).groupBy("feed", "symbol").agg(
+    rows = spark.read.schema("symbol string, recv_unix double, feed string").parquet(feeds_dir)
+    return rows.groupBy("feed", "symbol").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min("recv_unix").alias("min_recv_unix"),
         F.max("recv_unix").alias("max_recv_unix"),
@@ -97,5 +82,5 @@ def feed_summary(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 def decode_frames_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replays all frames into the eight typed feed tables and summarises them."""
-    paths = write_feed_tables(read_frames(spark, data_dir), fresh_dir(spark, "decoded_frames"))
-    return feed_summary(spark, paths)
+    feeds = write_feed_tables(read_frames(spark, data_dir), fresh_dir(spark, "decoded_frames"))
+    return feed_summary(spark, feeds)

@@ -61,11 +61,11 @@ def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.manifest_frame(spark, paths["manifest_content"])
 
 
-def keyed_tables_from_decoded(spark: SparkSession, decoded: dict[str, str], out_dir: str) -> dict[str, str]:
+def keyed_tables_from_decoded(spark: SparkSession, decoded: str, out_dir: str) -> dict[str, str]:
     """Deduplicates decoded feed tables into keyed tick tables (earliest receipt wins)."""
     keyed = {}
     for feed in schemas.FEEDS:
-        rows = read_feed_table(spark, decoded[feed], feed)
+        rows = read_feed_table(spark, decoded, feed)
         if feed == "depth":
             rows = rows.where(F.col("side").isin("bid", "ask"))
         keyed[feed] = f"{out_dir}/{feed}"

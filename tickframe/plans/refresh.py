@@ -112,7 +112,7 @@ def frames_into_tick_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = write_feed_tables(read_frames(spark, data_dir), f"{run}/decoded")
     added = {}
     for feed in schemas.FEEDS:
-        rows = read_feed_table(spark, decoded[feed], feed)
+        rows = read_feed_table(spark, decoded, feed)
         added[feed] = append_new_keys(spark, stored[feed], rows, feed).count()
     report = [(feed, before[feed], added[feed], before[feed] + added[feed]) for feed in schemas.FEEDS]
     return spark.createDataFrame(report, "feed string, n_stored bigint, n_added bigint, n_after bigint")

@@ -8,8 +8,9 @@ numbers or numeric strings, and anything else becomes null.
 
 The same functions serve batch replays and streams: they are pure
 ``DataFrame -> DataFrame`` transformations over ``(frame_offset, recv_ts,
-value)``. A cheap substring test on the raw text lets a decoder parse only
-the frames that can belong to its feed.
+value)``. ``decode_feeds`` turns all frames into the rows of all feeds in one
+pass; ``decode_layout`` takes the frames of one layout only, and a cheap
+substring test on the raw text spares it from parsing the others.
 """
 
 from __future__ import annotations
@@ -31,24 +32,25 @@ CHANNELS = (
     ("@depth", "depth"),
 )
 
-def _get(path: str, as_type: str = "string") -> str:
-    return f"try_variant_get(_env, '{path}', '{as_type}')"
+# The parser ignores what follows a JSON value, so a frame is parsed as the first of two
+# array elements: only a whole frame leaves the second one in its place.
+END = "end of frame"
 
 
-def _kind(path: str) -> str:
-    return f"schema_of_variant(variant_get(_env, '{path}', 'variant'))"
+def _get(path: str, as_type: str = "string") -> str:
+    """A value of the frame by its path, which starts with ``$``."""
+    return f"try_variant_get(_env, '$[0]{path[1:]}', '{as_type}')"
 
 
 def parse_envelopes(frames: DataFrame) -> DataFrame:
     """Frames that are complete JSON objects with a string ``stream`` and an
     object ``data``. Adds ``stream`` and keeps the parsed envelope for decoding."""
-    # The parser ignores what follows a JSON value. As the first of two array elements the frame must be whole.
-    pair = frames.selectExpr("*", """try_parse_json(concat('[', value, ',"end of frame"]')) AS _pair""")
-    whole = "try_variant_get(_pair, '$[1]', 'string') = 'end of frame' AND try_variant_get(_pair, '$[2]', 'variant') IS NULL"
-    parsed = pair.where(whole).selectExpr("* EXCEPT (_pair)", "try_variant_get(_pair, '$[0]', 'variant') AS _env")
+    # Spark copies a projected expression into every condition that uses it. It never does so
+    # with what explode returns, so each frame is parsed once.
+    parsed = frames.selectExpr("*", f"""explode(array(try_parse_json(concat('[', value, ',"{END}"]')))) AS _env""")
     valid = (
-        f"_env IS NOT NULL "
-        f"AND {_kind('$.stream')} = 'STRING' "
+        f"try_variant_get(_env, '$[1]', 'string') = '{END}' AND try_variant_get(_env, '$[2]', 'variant') IS NULL "
+        f"AND schema_of_variant({_get('$.stream', 'variant')}) = 'STRING' "
         f"AND {_get('$.data', 'struct<_present:string>')} IS NOT NULL"
     )
     return parsed.where(valid).selectExpr("*", f"{_get('$.stream')} AS stream")
@@ -104,54 +106,72 @@ def envelopes_for(frames: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
     return stamp_receive_time(routed.where(f"feed IN ({wanted})"))
 
 
-def _convert(text: str, dtype, raw_variant: str | None = None) -> str:
+def _convert(text: str, dtype) -> str:
+    """The typed value of a field taken as text, or of a boolean taken as a variant."""
     name = dtype.simpleString()
     if name == "bigint":
         return text_to_long(text)
     if name == "double":
         return text_to_double(text)
     if name == "boolean":
-        return f"CASE WHEN schema_of_variant({raw_variant}) = 'BOOLEAN' THEN try_variant_get({raw_variant}, '$', 'boolean') END"
+        return f"CASE WHEN schema_of_variant({text}) = 'BOOLEAN' THEN try_variant_get({text}, '$', 'boolean') END"
     return text
 
 
-def _typed(path: str, dtype) -> str:
-    """One field by its own path lookup (used for the few fields outside a payload object)."""
-    return _convert(_get(path), dtype, f"variant_get(_env, '{path}', 'variant')")
-
-
-def _decode(envelopes: DataFrame, layout: str, keys: dict[str, str], leading: tuple[str, ...] = ()) -> DataFrame:
-    """Typed columns of ``layout`` from the payload fields named in ``keys``.
+def _objects(layout: str) -> tuple[list[str], dict[str, str]]:
+    """The payload objects of ``layout``, and where each column lies in them.
 
     Each JSON object level (``$.data``, ``$.data.k``) is read with a single
     cast of the variant to a struct of its fields, matched by exact
     (case-sensitive) key; booleans are kept as variants so their JSON type
     can be checked. The struct is then re-cast by position to plain field
     names, because ``e`` and ``E`` cannot be told apart by name in SQL."""
-    schema = schemas.TYPED[layout]
-    fields = [f for f in schema.fields if f.name not in ("recv_unix", "recv_iso")]
     parents: dict[str, list] = {}
-    for f in fields:
-        parent, key = keys[f.name].rsplit(".", 1)
-        parents.setdefault(parent, []).append((f, key))
-    extracted = list(leading) + ["recv_unix", "recv_iso"]
-    slots = {}
+    for name, path in KEYS[layout].items():
+        parent, key = path.rsplit(".", 1)
+        parents.setdefault(parent, []).append((name, key))
+    feeds = ", ".join(f"'{feed}'" for feed in LAYOUT_FEEDS[layout])
+    objects, places = [], {}
     for i, (parent, members) in enumerate(parents.items()):
-        kinds = ["variant" if f.dataType.simpleString() == "boolean" else "string" for f, _ in members]
+        kinds = ["variant" if schemas.TYPED[layout][name].dataType == schemas.B else "string" for name, _ in members]
         by_key = ", ".join(f"`{key}`: {kind}" for (_, key), kind in zip(members, kinds))
         by_slot = ", ".join(f"c{j}: {kind}" for j, kind in enumerate(kinds))
-        extracted.append(f"CAST(try_variant_get(_env, '{parent}', 'struct<{by_key}>') AS struct<{by_slot}>) AS _o{i}")
-        for j, (f, _) in enumerate(members):
-            slots[f.name] = f"_o{i}.c{j}"
-    objects = envelopes.selectExpr(*extracted)
-    cols = list(leading)
-    for field in schema.fields:
-        if field.name in ("recv_unix", "recv_iso"):
-            cols.append(field.name)
-        else:
-            slot = slots[field.name]
-            cols.append(f"{_convert(slot, field.dataType, slot)} AS `{field.name}`")
-    return objects.selectExpr(*cols)
+        value = f"CAST({_get(parent, f'struct<{by_key}>')} AS struct<{by_slot}>)"
+        objects.append(f"CASE WHEN feed IN ({feeds}) THEN {value} END AS _{layout}{i}")
+        places |= {name: f"_{layout}{i}.c{j}" for j, (name, _) in enumerate(members)}
+    return objects, places
+
+
+def _levels() -> str:
+    """The ``[price, qty]`` levels of a depth frame: those of ``b`` (side ``bid``), then those of ``a`` (``ask``)."""
+
+    def levels(side: str, key: str) -> str:
+        arr = f"coalesce({_get(f'$.data.{key}', 'array<array<string>>')}, CAST(array() AS array<array<string>>))"
+        return f"transform({arr}, lv -> named_struct('price', get(lv, 0), 'qty', get(lv, 1), 'side', '{side}'))"
+
+    return f"concat({levels('bid', 'b')}, {levels('ask', 'a')})"
+
+
+def _decode(envelopes: DataFrame, layouts: tuple[str, ...]) -> DataFrame:
+    """``feed`` and the typed columns of all ``layouts``; those of other layouts are null."""
+    objects, places, types = [], {}, {}
+    for layout in layouts:
+        read, found = _objects(layout)
+        objects += read
+        for name, place in found.items():
+            places.setdefault(name, []).append(place)
+        types |= {f.name: f.dataType for f in schemas.TYPED[layout].fields}
+    if "depth" in layouts:
+        # A depth frame gives one row per level, any other frame one row.
+        one = "CAST(array(NULL) AS array<struct<price: string, qty: string, side: string>>)"
+        objects.append(f"explode(CASE WHEN feed = 'depth' THEN {_levels()} ELSE {one} END) AS _level")
+        for name in ("price", "qty", "side"):
+            places.setdefault(name, []).append(f"_level.{name}")
+    # A frame has the objects of its own layout only, so at most one place of a column holds a value.
+    texts = [f"coalesce({', '.join(found)}) AS `{name}`" for name, found in places.items()]
+    values = [f"{_convert(f'`{name}`', dtype) if name in places else name} AS `{name}`" for name, dtype in types.items()]
+    head = ("feed", "recv_unix", "recv_iso")
+    return envelopes.selectExpr(*head, *objects).selectExpr(*head, *texts).selectExpr("feed", *values)
 
 
 # JSON keys of each column, as sent by the exchange (case-sensitive).
@@ -199,53 +219,52 @@ DEPTH_KEYS = {
 }
 
 
+KEYS = {
+    "trade": TRADE_KEYS, "agg_trade": AGG_TRADE_KEYS, "kline": KLINE_KEYS,
+    "ticker": TICKER_KEYS, "bookTicker": BOOK_TICKER_KEYS, "depth": DEPTH_KEYS,
+}
+LAYOUT_FEEDS = {
+    "trade": ("trade",),
+    "agg_trade": ("agg_trade",),
+    "kline": ("klines1", "klines3", "klines5"),
+    "ticker": ("ticker",),
+    "bookTicker": ("bookTicker",),
+    "depth": ("depth",),
+}
+
+
+def _decode_one(envelopes: DataFrame, layout: str) -> DataFrame:
+    feeds = ", ".join(f"'{feed}'" for feed in LAYOUT_FEEDS[layout])
+    return _decode(envelopes.where(f"feed IN ({feeds})"), (layout,)).select(schemas.TYPED[layout].names)
+
+
 def decode_trades(envelopes: DataFrame) -> DataFrame:
-    return _decode(envelopes.where("feed = 'trade'"), "trade", TRADE_KEYS)
+    return _decode_one(envelopes, "trade")
 
 
 def decode_agg_trades(envelopes: DataFrame) -> DataFrame:
-    return _decode(envelopes.where("feed = 'agg_trade'"), "agg_trade", AGG_TRADE_KEYS)
+    return _decode_one(envelopes, "agg_trade")
 
 
 def decode_klines(envelopes: DataFrame) -> DataFrame:
     """All three candle feeds in one layout, with ``feed`` naming which."""
     candles = envelopes.where("feed IN ('klines1', 'klines3', 'klines5')")
-    return _decode(candles, "kline", KLINE_KEYS, leading=("feed",))
+    return _decode(candles, ("kline",)).select("feed", *schemas.TYPED["kline"].names)
 
 
 def decode_ticker(envelopes: DataFrame) -> DataFrame:
-    return _decode(envelopes.where("feed = 'ticker'"), "ticker", TICKER_KEYS)
+    return _decode_one(envelopes, "ticker")
 
 
 def decode_book_ticker(envelopes: DataFrame) -> DataFrame:
-    return _decode(envelopes.where("feed = 'bookTicker'"), "bookTicker", BOOK_TICKER_KEYS)
+    return _decode_one(envelopes, "bookTicker")
 
 
 def explode_depth(envelopes: DataFrame) -> DataFrame:
-    """One row per ``[price, qty]`` level of ``b`` (side ``bid``) and ``a`` (side ``ask``).
+    """One row per level of the bid and ask sides of each depth frame.
 
     A missing or empty side gives no rows; zero sizes are kept."""
-    depth = envelopes.where("feed = 'depth'")
-    head = [
-        f"{_typed(path, schemas.S if c in ('event_type', 'symbol') else schemas.L)} AS {c}"
-        for c, path in DEPTH_KEYS.items()
-    ]
-
-    def levels(side: str, key: str) -> str:
-        arr = f"coalesce({_get(f'$.data.{key}', 'array<array<string>>')}, CAST(array() AS array<array<string>>))"
-        return f"transform({arr}, lv -> named_struct('lv', lv, 'side', '{side}'))"
-
-    exploded = depth.selectExpr(
-        *head, "recv_unix", "recv_iso",
-        f"explode(concat({levels('bid', 'b')}, {levels('ask', 'a')})) AS _level",
-    )
-    return exploded.selectExpr(
-        "event_type", "event_time", "symbol", "first_update_id", "final_update_id",
-        f"{text_to_double('get(_level.lv, 0)')} AS price",
-        f"{text_to_double('get(_level.lv, 1)')} AS qty",
-        "_level.side AS side",
-        "recv_unix", "recv_iso",
-    )
+    return _decode_one(envelopes, "depth")
 
 
 DECODERS = {
@@ -256,16 +275,16 @@ DECODERS = {
     "bookTicker": decode_book_ticker,
     "depth": explode_depth,
 }
-LAYOUT_FEEDS = {
-    "trade": ("trade",),
-    "agg_trade": ("agg_trade",),
-    "kline": ("klines1", "klines3", "klines5"),
-    "ticker": ("ticker",),
-    "bookTicker": ("bookTicker",),
-    "depth": ("depth",),
-}
 
 
 def decode_layout(frames: DataFrame, layout: str) -> DataFrame:
     """Typed rows of one feed layout straight from raw frames."""
     return DECODERS[layout](envelopes_for(frames, LAYOUT_FEEDS[layout]))
+
+
+def decode_feeds(frames: DataFrame) -> DataFrame:
+    """The rows of all eight feeds in one pass over the frames.
+
+    ``feed`` names each row's feed. The columns are those of all feeds
+    together; a row holds null in the columns that its feed lacks."""
+    return _decode(envelopes_for(frames, schemas.FEEDS), tuple(LAYOUT_FEEDS))

@@ -1,11 +1,10 @@
 """Continuous capture of recorded socket frames into typed landing tables.
 
-One streaming query per feed layout reads the frames, keeps only those that
-can belong to its feed (a cheap text test before any JSON parsing), decodes
-them with the same functions as the batch replay and appends to the feed's
-landing table through Spark's file sink. The file sink commits each
-micro-batch together with the checkpoint, so a query stopped at any point
-and restarted from its checkpoint neither loses nor repeats frames."""
+One streaming query reads the frames, parses each once with the same
+functions as the batch replay and appends the rows to their feed's folder
+through Spark's file sink. The file sink commits each micro-batch, with all
+its feeds, together with the checkpoint, so a query stopped at any point and
+restarted from its checkpoint neither loses nor repeats frames."""
 
 from __future__ import annotations
 
@@ -17,15 +16,6 @@ from tickframe.sources import frames as fr
 from tickframe.streaming.sources import stream_table
 
 
-def landing_paths(landing_dir: str) -> dict[str, str]:
-    """Where each of the eight feeds lands (candles are one table partitioned by feed)."""
-    paths = {}
-    for layout, feeds in fr.LAYOUT_FEEDS.items():
-        for feed in feeds:
-            paths[feed] = f"{landing_dir}/candles" if layout == "kline" else f"{landing_dir}/{layout}"
-    return paths
-
-
 def start_capture(
     spark: SparkSession,
     frames_dir: str,
@@ -34,32 +24,25 @@ def start_capture(
     file_glob: str = "*.parquet",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-) -> list[StreamingQuery]:
-    """Starts the capture queries; returns them so the caller can wait or stop."""
-    queries = []
-    for layout in fr.DECODERS:
-        frames = stream_table(spark, frames_dir, file_glob, schemas.FRAMES, max_files_per_trigger)
-        decoded = fr.decode_layout(frames, layout)
-        target = "candles" if layout == "kline" else layout
-        writer = (
-            decoded.writeStream.format("parquet")
-            .option("checkpointLocation", f"{checkpoint_dir}/{target}")
-            .option("path", f"{landing_dir}/{target}")
-            .outputMode("append")
-        )
-        if layout == "kline":
-            writer = writer.partitionBy("feed")
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-        queries.append(writer.start())
-    return queries
+) -> StreamingQuery:
+    """Starts the capture; returns the query so the caller can wait or stop."""
+    frames = stream_table(spark, frames_dir, file_glob, schemas.FRAMES, max_files_per_trigger)
+    writer = (
+        fr.decode_feeds(frames).writeStream.format("parquet")
+        .partitionBy("feed")
+        .option("checkpointLocation", checkpoint_dir)
+        .option("path", landing_dir)
+        .outputMode("append")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
 def run_capture(spark: SparkSession, frames_dir: str, landing_dir: str, checkpoint_dir: str, file_glob: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> dict[str, str]:
-    """Captures every frame currently recorded and returns once all are landed."""
-    queries = start_capture(spark, frames_dir, landing_dir, checkpoint_dir, file_glob, True, max_files_per_trigger)
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
-    return landing_paths(landing_dir)
+                max_files_per_trigger: int | None = None) -> str:
+    """Captures every frame currently recorded and returns ``landing_dir`` once all are landed."""
+    query = start_capture(spark, frames_dir, landing_dir, checkpoint_dir, file_glob, True, max_files_per_trigger)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return landing_dir
