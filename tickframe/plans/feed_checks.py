@@ -1,4 +1,4 @@
-"""Checks of a recording: repeats, conflicts, gaps and delays of each feed, and candles against trades."""
+"""Checks of a recording: repeats, conflicts, gaps, delays and skipped ids of each feed, and candles against trades."""
 
 from __future__ import annotations
 
@@ -14,6 +14,16 @@ from tickframe.operators.dedup import RECEIPT_ORDER, keys_present
 from tickframe.operators.ticks import VALID_SIDE, valid_trades, with_receive_bucket
 from tickframe.plans.duckdb_sql import LOADED_CANDLES, VALID_TRADES
 from tickframe.plans.load import load_feed, staged_feeds
+from tickframe.sources.tables import read_staged
+
+#: The first and last id that a staged row of these feeds stands for.
+ID_RANGES = {
+    "trade": ("trade_id", "trade_id"),
+    "agg_trade": ("aggregate_trade_id", "aggregate_trade_id"),
+    "depth": ("first_update_id", "final_update_id"),
+}
+#: Ids of a symbol are put in order by tasks that cover this many ids each.
+SLICE_IDS = 1_000_000
 
 #: What ``candle_minute_check`` returns.
 CANDLE_CHECK_SQL = f"""
@@ -28,6 +38,21 @@ FROM (SELECT * FROM c WHERE pick = 1) FULL JOIN t USING (symbol, bucket_ms)
 """
 
 
+_RECEIVED_IDS = " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, symbol, {first} AS low, {last} AS high, CAST(trunc(recv_unix * 1000) AS BIGINT) AS ts_ms FROM {schemas.STAGED_TABLE[feed]} WHERE {first} <= {last}"
+    for feed, (first, last) in ID_RANGES.items()
+)
+#: What ``missing_id_ranges`` returns.
+MISSING_IDS_SQL = f"""
+WITH received AS ({_RECEIVED_IDS}), reached AS (
+    SELECT *, max(high) OVER (PARTITION BY feed, symbol ORDER BY low ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS so_far FROM received
+), gaps AS (SELECT feed, symbol, so_far + 1 AS first_missing_id, low - 1 AS last_missing_id FROM reached WHERE low > so_far + 1)
+SELECT *, (SELECT min(ts_ms) FROM received r WHERE r.feed = g.feed AND r.symbol = g.symbol AND high = first_missing_id - 1) AS before_ts_ms,
+       (SELECT min(ts_ms) FROM received r WHERE r.feed = g.feed AND r.symbol = g.symbol AND low = last_missing_id + 1) AS after_ts_ms
+FROM gaps g
+"""
+
+
 def _quality_sql(feed: str, table: str, where: str) -> str:
     """One feed's part of the report, with whole windows over each key and symbol."""
     keys = ", ".join(schemas.FEED_KEYS[feed])
@@ -113,6 +138,33 @@ def candle_check(candles: DataFrame, trades: DataFrame) -> DataFrame:
     )
 
 
+def missing_ids(staged: DataFrame, feed: str, slice_ids: int = SLICE_IDS) -> DataFrame:
+    """Each unbroken run of ids that a staged feed skipped, per symbol, with the
+    earliest receipt of the ids right before and after it.
+
+    Ids are put in order within slices of ids. Each slice also gets the greatest
+    id that earlier slices reach, so a symbol's rows needn't meet in one task."""
+    first, last = ID_RANGES[feed]
+    return staged.sparkSession.sql(
+        f"""
+        WITH starts AS (
+            SELECT symbol, {first} AS low, {first} div {slice_ids} AS slice, max(struct({last} AS id, -{receive_ms()} AS earliest)) AS reach, min({receive_ms()}) AS ts_ms
+            FROM {{staged}} WHERE {first} <= {last} GROUP BY symbol, {first}
+        ), handed_on AS (
+            SELECT symbol, slice, max(max(reach)) OVER (PARTITION BY symbol ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+            FROM starts GROUP BY symbol, slice
+        ), ordered AS (
+            SELECT *, max(reach) OVER (PARTITION BY symbol, slice ORDER BY low ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS within FROM starts
+        ), reached AS (
+            SELECT o.symbol, low, ts_ms, greatest(within, earlier) AS before FROM ordered o JOIN handed_on h ON o.symbol <=> h.symbol AND o.slice = h.slice
+        )
+        SELECT '{feed}' AS feed, symbol, before.id + 1 AS first_missing_id, low - 1 AS last_missing_id, -before.earliest AS before_ts_ms, ts_ms AS after_ts_ms
+        FROM reached WHERE low > before.id + 1
+        """,
+        staged=staged,
+    )
+
+
 # Jobs ------------------------------------------------------------------------
 
 
@@ -124,3 +176,9 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def candle_minute_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute candles compared with the received trades, per symbol and minute."""
     return candle_check(load_feed(spark, data_dir, "klines1"), load_feed(spark, data_dir, "trade"))
+
+
+def missing_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade and order-book update ids that the recording skipped, to fetch them
+    again and to distrust order books built across them."""
+    return reduce(DataFrame.unionByName, [missing_ids(read_staged(spark, data_dir, feed), feed) for feed in ID_RANGES])
