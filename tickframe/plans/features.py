@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators import features as fe
 from tickframe.operators import panel as pn
+from tickframe.operators.drift import daily_drift
 from tickframe.plans.minutes import market_feeds
 from tickframe.schemas import FEATURE_COLS, LABEL_COL
 
@@ -125,3 +126,8 @@ def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled feature matrix (lazy, not exported)."""
     return fe.feature_matrix(_labelled(spark, data_dir))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's features are distributed against all earlier days, to look at before retraining."""
+    return daily_drift(_unfilled(spark, data_dir), FEATURE_COLS)
