@@ -86,7 +86,9 @@ def add_cross_symbol_zscores(
     positions are cut into blocks of ``block_rows`` and the last ``rows - 1``
     rows of each block are copied into the next block as context. Each
     block then computes its frames independently, in parallel. A block is
-    never shorter than the frame, so one block of context always suffices."""
+    never shorter than the frame, so one block of context always suffices.
+    The panel is stored first, because positions, counts and context read it."""
+    panel = materialize(panel)
     block_rows = max(block_rows, rows - 1)
     columns = panel.columns
     indexed = panel.selectExpr("*", f"row_number() OVER ({windows.BY_SYMBOL}) - 1 AS _pos_in_symbol")
