@@ -4,7 +4,9 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
+from tests.builders import frame, trade
 from tests.frames_compare import assert_same_rows, duckdb_result, spark_result
 from tickframe import schemas
 from tickframe.operators import minute as m
@@ -12,7 +14,7 @@ from tickframe.plans import duckdb_sql as q
 from tickframe.plans.decode import feed_summary, read_feed_table, write_feed_tables
 from tickframe.sources.tables import read_frames
 from tickframe.streaming.capture import run_capture
-from tickframe.streaming.jobs import run_incremental
+from tickframe.streaming.jobs import run_incremental, stream_dedup_within_watermark, stream_minute_trades
 
 
 def split_file(source: str, folder: str, name: str, parts: int) -> list[str]:
@@ -73,8 +75,6 @@ def test_capture_restart_equals_batch_replay(spark, medium_dir):
 
 
 def test_watermark_dedup_keeps_every_key_and_one_copy_per_batch(spark, small_dir):
-    from tickframe.streaming.jobs import stream_dedup_within_watermark
-
     out = stream_dedup_within_watermark(spark, small_dir)
     staged = spark.read.parquet(f"{small_dir}/trades.parquet").where("symbol IS NOT NULL AND trade_id IS NOT NULL")
     keys = staged.select("symbol", "trade_id").distinct()
@@ -98,3 +98,13 @@ def test_empty_input_and_a_first_write_that_failed(spark, small_dir):
     pq.write_table(table, f"{src}/trades-1.parquet")
     sink = run_incremental(*job, out)
     assert_same_rows(spark_result(sink.minute_table()), duckdb_result(small_dir, q.MINUTE_TRADES))
+
+
+@pytest.mark.parametrize("files", [0, 3])
+def test_streams_read_tables_stored_as_folders(spark, tmp_path, files):
+    rows = [trade(k * 10_000, 10.0, 1.0, "True", k % 20) for k in range(30)]
+    table = frame(spark, "trade", rows, typed=False)
+    (table.repartition(files) if files else table.limit(0)).write.parquet(f"{tmp_path}/trades.parquet")
+    kept = stream_dedup_within_watermark(spark, str(tmp_path)).collect()
+    assert sorted(r.trade_id for r in kept) == list(range(20 if files else 0))
+    assert sum(r.n_trades for r in stream_minute_trades(spark, str(tmp_path)).collect()) == len(kept)

@@ -118,7 +118,7 @@ def stream_dedup_within_watermark(spark: SparkSession, data_dir: str, delay: str
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{folder}/trades")
+    return spark.read.schema(deduped.schema).parquet(f"{folder}/trades")
 
 
 def capture_frames_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,12 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    hadoop_path, fs = _file_system(spark, path)
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names of the files and folders in ``path``; none if it doesn't exist."""
     hadoop_path, fs = _file_system(spark, path)
