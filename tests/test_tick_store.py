@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame, level, quote, ticker, trade
 from tests.frames_compare import assert_same_rows, duckdb_result, spark_result
+from tickframe import schemas
+from tickframe.operators.dedup import insert_ignore
 from tickframe.operators.minute import features_minute
 from tickframe.plans import duckdb_sql, load, minutes
 from tickframe.plans.tick_store import TickStore
@@ -34,6 +36,23 @@ def test_stored_keys_keep_their_rows_whatever_day_a_copy_arrives(spark, store):
     assert {(r.trade_id, r.price) for r in store.ticks("trade").read().collect()} == {(1, 10.0), (50_000, 20.0), (2, 11.0)}
 
 
+def test_new_keys_are_found_in_one_shuffle(spark):
+    stored = frame(spark, "depth", [level(0, "bid", 0.0, 1.0, 1), level(0, "ask", 9.0, 1.0, 1)])
+    only_key = {"symbol": "AAA", "final_update_id": 1, "price": 9.0, "side": "ask"}
+    staged = frame(spark, "depth", [level(-5, "bid", -0.0, 2.0, 1), only_key, level(9, "bid", 9.0, 4.0, 1), level(5, "bid", 9.0, 3.0, 1)])
+    new = insert_ignore(stored, staged, schemas.FEED_KEYS["depth"])
+    assert new._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert new.columns == staged.columns and [(r.side, r.price, r.qty) for r in new.collect()] == [("bid", 9.0, 3.0)]
+
+
+def test_staged_rows_are_written_as_they_are_read_and_replaced(spark, store):
+    for ids in (range(30), range(30, 40)):
+        staged = trades(spark, *[(k % 2, k, 10.0) for k in ids]).repartition(3).withColumn("is_the_buyer_the_market_maker", F.lit("True"))
+        store.stage({"trade": staged})
+        rows = store.staging("trade").read()
+        assert sorted(r.trade_id for r in rows.collect()) == list(ids) and len(rows.inputFiles()) == 3
+
+
 def test_untouched_days_are_neither_read_nor_rewritten(spark, store):
     store.refresh_minutes({"trade": store.load("trade", trades(spark, (0, 1, 10.0), (1, 50_000, 20.0)))})
     before, after = sorted(store.ticks("trade").version().days)

@@ -38,18 +38,15 @@ def earliest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def new_keys_only(fresh: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``fresh`` whose key is absent from ``stored``: a stored key
-    always keeps its stored row (insert-or-ignore)."""
-    return fresh.join(stored.select(*keys), list(keys), "left_anti").select(*fresh.columns)
-
-
 def insert_ignore(stored: DataFrame | None, staged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows to append when loading ``staged`` into ``stored``.
+    """The rows to append when loading ``staged`` into ``stored``: the earliest
+    copy of each key that isn't stored yet.
 
-    ``staged`` is first reduced to its earliest copy per key; keys already
-    stored are left out, so loading the same rows twice appends nothing."""
-    fresh = earliest_per_key(staged, keys)
+    A stored key always keeps its stored row, so loading the same rows twice
+    appends nothing. Stored keys join the same aggregate as rows of nulls, which
+    come before every staged copy, so each staged row is shuffled at most once."""
     if stored is None:
-        return fresh
-    return new_keys_only(fresh, stored, keys)
+        return earliest_per_key(staged, keys)
+    known = stored.select(*keys).selectExpr("*", "FALSE AS _new")
+    both = staged.selectExpr("*", "TRUE AS _new").unionByName(known, allowMissingColumns=True)
+    return earliest_per_key(both, keys).where("_new").drop("_new")

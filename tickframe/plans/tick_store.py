@@ -17,10 +17,9 @@ from pyspark.sql import types as T
 
 from tickframe import schemas
 from tickframe.operators import minute as m
-from tickframe.operators.dedup import earliest_per_key, new_keys_only
+from tickframe.operators.dedup import insert_ignore
 from tickframe.operators.ticks import check_depth_side, flags_to_boolean
 from tickframe.sources.day_tables import DAY, DayTable, receive_day
-from tickframe.workspace import fresh_dir, save_and_reload
 
 #: Neighbouring ids that share an entry of the index: numbers, or milliseconds.
 BLOCK_IDS = 10_000
@@ -65,16 +64,15 @@ class TickStore:
 
     def load(self, feed: str, staged: DataFrame) -> list[str]:
         """Adds the staged rows of ``feed`` whose key isn't stored yet, the
-        earliest-received copy of each; returns the days that got rows."""
+        earliest-received copy of each; returns the days that got rows.
+
+        ``staged`` is read for its keys first and then for its rows."""
         keys, table = schemas.FEED_KEYS[feed], self.ticks(feed)
         seen = table.version()
         rows = check_depth_side(staged) if feed == "depth" else staged
-        fresh = flags_to_boolean(earliest_per_key(rows, keys)).selectExpr("*", f"{receive_day()} AS {DAY}")
-        if seen.days:
-            # Saved, because it is looked at for its keys and then for its rows.
-            fresh = save_and_reload(fresh, fresh_dir(self.spark, f"{feed}-staged"))
-            fresh = new_keys_only(fresh, table.read(self.days_of_keys(fresh, feed), seen), keys)
-        batch, days = table.add_batch(fresh)
+        stored = table.read(self.days_of_keys(rows, feed), seen) if seen.days else None
+        fresh = flags_to_boolean(insert_ignore(stored, rows, keys))
+        batch, days = table.add_batch(fresh.selectExpr("*", f"{receive_day()} AS {DAY}"))
         if not days:
             return []
         # The index goes first: an entry too many is harmless, one too few would hide a key.
@@ -91,11 +89,13 @@ class TickStore:
         return DayTable(self.spark, f"{self.root}/staging/{layout}", schemas.STAGED[layout])
 
     def stage(self, staged: dict[str, DataFrame]) -> None:
-        """Replaces what was staged, for each layout."""
+        """Replaces what was staged, for each layout. It is only read whole, so
+        it isn't split by day: rows are written as they are read."""
 
         def replace(layout: str) -> None:
             table = self.staging(layout)
-            table.write(staged[layout].selectExpr("*", f"{receive_day()} AS {DAY}"), replace=table.version().days)
+            undated = staged[layout].selectExpr("*", f"CAST(NULL AS DATE) AS {DAY}")
+            table.write(undated, replace=table.version().days, rebalance=False)
 
         with ThreadPoolExecutor(PARALLEL_FEEDS) as pool:
             list(pool.map(replace, staged))

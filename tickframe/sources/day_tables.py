@@ -66,11 +66,14 @@ class DayTable:
         wanted = sorted(batches if days is None else set(days) & set(batches))
         return self._read_files([f"{self.root}/rows/batch={b}/{DAY}={day}" for day in wanted for b in batches[day]])
 
-    def add_batch(self, rows: DataFrame) -> tuple[str, list[str]]:
-        """Writes ``rows`` (with ``recv_day``) aside; returns the batch and its days."""
+    def add_batch(self, rows: DataFrame, rebalance: bool = True) -> tuple[str, list[str]]:
+        """Writes ``rows`` (with ``recv_day``) aside; returns the batch and its days.
+
+        Large days are split over files and small ones share a task, unless
+        ``rebalance`` is off: then each task writes the rows it has."""
         batch = uuid.uuid4().hex
-        # Large days are split over files and small ones share a task.
-        rows.hint("rebalance", DAY).write.partitionBy(DAY).parquet(f"{self.root}/rows/batch={batch}")
+        dealt = rows.hint("rebalance", DAY) if rebalance else rows
+        dealt.write.partitionBy(DAY).option("compression", "zstd").parquet(f"{self.root}/rows/batch={batch}")
         names = child_names(self.spark, f"{self.root}/rows/batch={batch}")
         return batch, sorted(name.partition("=")[2] for name in names if name.startswith(f"{DAY}="))
 
@@ -94,7 +97,7 @@ class DayTable:
             raise RuntimeError(f"another writer changed {self.root}; write again") from error
         return sorted(replaced.union(written))
 
-    def write(self, rows: DataFrame, replace: Iterable[str] = ()) -> list[str]:
+    def write(self, rows: DataFrame, replace: Iterable[str] = (), rebalance: bool = True) -> list[str]:
         """Adds ``rows`` in place of what the days in ``replace`` hold."""
         seen = self.version()
-        return self.publish(*self.add_batch(rows), seen, replace)
+        return self.publish(*self.add_batch(rows, rebalance), seen, replace)

@@ -1,8 +1,9 @@
 """Landing CSV files: the recorder's append-only, header CSV copy of each feed.
 
 Each feed is written in its fixed column order with a header row; flags are
-the text ``True`` / ``False`` and nulls are empty fields. Depth goes to a
-bid file and an ask file. Reading back is positional: the header is skipped
+the text ``True`` / ``False`` and nulls are empty fields. The text is
+compressed with gzip; plain text is read as well. Depth goes to a bid file and
+an ask file. Reading back is positional: the header is skipped
 and each field is converted to its declared type, a field that does not
 parse becoming null."""
 
@@ -31,7 +32,7 @@ LANDING_FILES = {
 
 
 #: Keep spaces, quotes, line breaks and empty text (apart from null) as they are.
-LOSSLESS_WRITE = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+LOSSLESS_WRITE = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "compression": "gzip"}
 LOSSLESS_READ = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\u0001null\u0001"}
 
 
